@@ -253,3 +253,87 @@ def payment_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def product_catalog_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
     return quality.product_catalog_gaps(read_raw_tables(spark, base_dir))
+
+
+# Loading, publishing and the batch job -------------------------------------
+#
+# Jobs that write take their output folder from the shared folder named by
+# the session's ``spark.checkpoint.dir`` and a run id derived from the input
+# files, so running them again on unchanged inputs resumes rather than
+# duplicates.
+
+def _load(spark: SparkSession, base_dir: str, table: str) -> DataFrame:
+    from marketlens.session import work_dir
+    from marketlens.sources.loading import load_table_job
+
+    return load_table_job(spark, base_dir, work_dir(spark, "tables"), table)
+
+
+def load_orders(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _load(spark, base_dir, "shop_orders")
+
+
+def load_order_items(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _load(spark, base_dir, "order_items")
+
+
+def load_customers(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _load(spark, base_dir, "customers")
+
+
+def load_order_reviews(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _load(spark, base_dir, "order_reviews")
+
+
+def load_order_payments(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _load(spark, base_dir, "order_payments")
+
+
+def load_products(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _load(spark, base_dir, "products")
+
+
+def load_category_translation(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _load(spark, base_dir, "category_translation")
+
+
+def load_sellers(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _load(spark, base_dir, "sellers")
+
+
+def load_geolocation(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _load(spark, base_dir, "geolocation")
+
+
+def ingest_all(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Load all nine tables; rows read, loaded and rejected per table."""
+    from marketlens.session import work_dir
+    from marketlens.sources import loading
+
+    return loading.ingest_all(spark, base_dir, work_dir(spark, "tables"))
+
+
+def incremental_order_load(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Merge the orders of ``base_dir`` batch by batch into the orders table."""
+    from marketlens.session import work_dir
+    from marketlens.sources.incremental import merge_order_batches
+    from marketlens.sources.loading import default_run_id
+    from marketlens.sources.raw import read_raw
+
+    root = work_dir(spark, f"orders_merge/{default_run_id(spark, base_dir, ('shop_orders',))}")
+    return merge_order_batches(spark, read_raw(spark, base_dir, "shop_orders"), root)
+
+
+def publish_report_views(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Register the eight reports under their original view names."""
+    from marketlens.plans.catalog import publish_report_views as publish_views
+
+    return publish_views(spark, _t(spark, base_dir))
+
+
+def refresh_reports(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Load, prepare and write every report."""
+    from marketlens.plans.batch import refresh_reports as refresh
+    from marketlens.session import work_dir
+
+    return refresh(spark, base_dir, work_dir(spark, "refresh"))

@@ -129,34 +129,36 @@ def geolocation_outliers(raw: RawTables, box: tuple[float, float, float, float]
 
 
 def _profile_one(name: str, df: DataFrame, exact: bool) -> DataFrame:
-    """Profile all columns of one table: a single pass for counts and extremes,
-    and, when exact, distinct counts from a (column, value) unpivot that
-    combines map-side rather than one distinct aggregate per column."""
+    """Profile all columns of one table.
+
+    Counts and extremes come from one pass with one aggregate per column.
+    Distinct counts come from a (column, value) unpivot grouped by column, so
+    they combine map-side instead of planning one distinct aggregate per
+    column: exactly through a distinct, or approximately with one HyperLogLog
+    per column (relative standard error 1%).
+    """
     cols = df.columns
     aggs = [F.count(F.lit(1)).alias("_rows")]
     for i, c in enumerate(cols):
         aggs += [F.count(F.col(c)).alias(f"_nn{i}"), F.min(c).cast("string").alias(f"_min{i}"),
                  F.max(c).cast("string").alias(f"_max{i}")]
-        if not exact:
-            aggs.append(F.approx_count_distinct(c, 0.01).alias(f"_ad{i}"))
     one = df.agg(*aggs)
-    rows = F.array(*[F.struct(F.lit(c).alias("column_name"), F.lit(i).alias("pos"),
-                              F.col(f"_nn{i}").alias("n_nonnull"), F.col(f"_min{i}").alias("min_value"),
-                              F.col(f"_max{i}").alias("max_value"),
-                              (F.col(f"_ad{i}") if not exact else F.lit(None).cast("long")).alias("est"))
+    rows = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"_nn{i}").alias("n_nonnull"),
+                              F.col(f"_min{i}").alias("min_value"), F.col(f"_max{i}").alias("max_value"))
                      for i, c in enumerate(cols)])
     long = one.select(F.col("_rows").alias("n_rows"), F.inline(rows))
     long = long.withColumn("table_name", F.lit(name)) \
         .withColumn("n_null", F.col("n_rows") - F.col("n_nonnull"))
+    values = df.select(F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"),
+                                                    F.col(c).cast("string").alias("v"))
+                                           for c in cols])).alias("cv")).select("cv.*") \
+        .where(F.col("v").isNotNull())
     if exact:
-        values = df.select(F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"),
-                                                        F.col(c).cast("string").alias("v"))
-                                               for c in cols])).alias("cv")).select("cv.*")
-        distinct = (values.where(F.col("v").isNotNull()).distinct()
-                    .groupBy("column_name").agg(F.count(F.lit(1)).alias("n_distinct")))
-        long = long.join(distinct, "column_name", "left") \
-            .withColumn("n_distinct", F.coalesce("n_distinct", F.lit(0)).cast("long"))
-    return long
+        distinct = values.distinct().groupBy("column_name").agg(F.count(F.lit(1)).alias("n_distinct"))
+    else:
+        distinct = values.groupBy("column_name").agg(F.approx_count_distinct("v", 0.01).alias("n_distinct"))
+    return long.join(distinct, "column_name", "left") \
+        .withColumn("n_distinct", F.coalesce("n_distinct", F.lit(0)).cast("long"))
 
 
 def column_profile(raw: RawTables) -> DataFrame:
@@ -177,7 +179,7 @@ def approx_column_profile(raw: RawTables) -> DataFrame:
     constant = (F.col("n_null") == F.col("n_rows")) | (F.col("min_value") == F.col("max_value"))
     return _union(frames).select(
         "table_name", "column_name", F.col("n_rows").cast("long"), F.col("n_null").cast("long"),
-        F.col("est").cast("long").alias("est_distinct"), F.coalesce(constant, F.lit(False)).alias("droppable"),
+        F.col("n_distinct").alias("est_distinct"), F.coalesce(constant, F.lit(False)).alias("droppable"),
     ).orderBy("table_name", "column_name")
 
 

@@ -77,8 +77,8 @@ def bucket_offsets(df: DataFrame, bucket: Column, value: Column | None = None):
 
 def running_rank(df: DataFrame, measure: str, id_col: str, rank_col: str = "rank",
                  running_col: str = "running", total_col: str = "total",
-                 descending: bool = True) -> DataFrame:
-    """Rank rows by ``measure`` (descending by default), then ``id_col``
+                 descending: bool = True, rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
+    """Rank rows by ``measure`` (descending by default, nulls last), then ``id_col``
     ascending, 1 upwards without gaps, and add the running sum of ``measure``
     over rows ranked at or above each row plus the grand total."""
     from marketlens.session import checkpoint_root
@@ -90,7 +90,7 @@ def running_rank(df: DataFrame, measure: str, id_col: str, rank_col: str = "rank
     key = F.struct(m.isNull().cast("int").alias("a"), F.coalesce(-m if descending else m, F.lit(0)).alias("b"),
                    F.col(id_col).isNotNull().cast("int").alias("c"),
                    F.coalesce(F.col(id_col), F.lit("")).alias("d"))
-    bucket = range_buckets(base, key, n_rows)
+    bucket = range_buckets(base, key, n_rows, rows_per_bucket)
     counts, sums, _, total = bucket_offsets(base, bucket, m)
     value_type = base.schema[measure].dataType
     n_off = F.element_at(F.array(*[F.lit(c).cast("long") for c in counts]), F.col("_bucket") + 1)

@@ -337,3 +337,97 @@ def refresh_reports(spark: SparkSession, base_dir: str) -> DataFrame:
     from marketlens.session import work_dir
 
     return refresh(spark, base_dir, work_dir(spark, "refresh"))
+
+
+# Approximate reports ---------------------------------------------------------
+
+def approx_buyers_by_state(spark: SparkSession, base_dir: str) -> DataFrame:
+    from marketlens.plans import approx
+
+    return approx.approx_buyers_by_state(_t(spark, base_dir))
+
+
+def approx_price_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    from marketlens.plans import approx
+
+    return approx.approx_price_quantiles(_t(spark, base_dir))
+
+
+def approx_top_products(spark: SparkSession, base_dir: str) -> DataFrame:
+    from marketlens.plans import approx
+
+    return approx.approx_top_products(_t(spark, base_dir))
+
+
+# Predictive jobs -----------------------------------------------------------------
+
+def rfm_kmeans_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
+    from marketlens.plans import models
+
+    return models.rfm_kmeans_clusters(_t(spark, base_dir))
+
+
+def low_review_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
+    from marketlens.plans import models
+
+    return models.low_review_classifier(_t(spark, base_dir))
+
+
+def delivery_days_regression(spark: SparkSession, base_dir: str) -> DataFrame:
+    from marketlens.plans import models
+
+    return models.delivery_days_regression(_t(spark, base_dir))
+
+
+def churn_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
+    from marketlens.plans import models
+
+    return models.churn_classifier(_t(spark, base_dir))
+
+
+def monthly_revenue_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+    from marketlens.plans import models
+
+    return models.monthly_revenue_forecast(_t(spark, base_dir))
+
+
+# Streaming jobs ------------------------------------------------------------------
+#
+# Each runs its stream over the files present in ``base_dir`` until they are
+# all processed (an available-now trigger) and returns the job's result table.
+# State and outputs live under the shared folder, keyed by the input files, so
+# running again resumes from the checkpoint instead of counting twice.
+
+def _stream_root(spark: SparkSession, base_dir: str, name: str, tables: tuple[str, ...]) -> str:
+    from marketlens.session import work_dir
+    from marketlens.sources.loading import default_run_id
+
+    return work_dir(spark, f"streams/{name}/{default_run_id(spark, base_dir, tables)}")
+
+
+def stream_monthly_sales(spark: SparkSession, base_dir: str) -> DataFrame:
+    from marketlens.streaming import jobs as streams
+
+    root = _stream_root(spark, base_dir, "monthly_sales", ("shop_orders", "order_items"))
+    return streams.stream_monthly_sales(spark, base_dir, root)
+
+
+def stream_seller_daily_sales(spark: SparkSession, base_dir: str) -> DataFrame:
+    from marketlens.streaming import jobs as streams
+
+    root = _stream_root(spark, base_dir, "seller_daily_sales", ("shop_orders", "order_items"))
+    return streams.stream_seller_daily_sales(spark, base_dir, root)
+
+
+def stream_late_deliveries(spark: SparkSession, base_dir: str) -> DataFrame:
+    from marketlens.streaming import jobs as streams
+
+    root = _stream_root(spark, base_dir, "late_deliveries", ("shop_orders",))
+    return streams.stream_late_deliveries(spark, base_dir, root)
+
+
+def stream_review_dedup(spark: SparkSession, base_dir: str) -> DataFrame:
+    from marketlens.streaming import jobs as streams
+
+    root = _stream_root(spark, base_dir, "review_dedup", ("order_reviews",))
+    return streams.stream_review_dedup(spark, base_dir, root)

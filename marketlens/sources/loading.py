@@ -56,7 +56,8 @@ class TableRules:
     policy: str = "unique"  # unique | keep_all | latest_review
 
 
-def _rules(table: str) -> TableRules:
+def table_rules(table: str) -> TableRules:
+    """The cleaning, checks and key policy of one raw table."""
     if table == "shop_orders":
         clean = {"order_id": _trim("order_id"), "customer_id": _trim("customer_id"),
                  "order_status": clean_status("order_status"),
@@ -169,7 +170,7 @@ def review_order() -> list[Column]:
 
 def load(table: str, raw: DataFrame) -> Loaded:
     """Clean, check and key one raw table."""
-    rules = _rules(table)
+    rules = table_rules(table)
     out_cols = list(rules.clean)
     reason, column = _first_failure(rules.checks)
     record = F.to_json(F.struct(*[F.col(c) for c in raw.columns]))

@@ -42,6 +42,16 @@ def lowest_first(c) -> Column:
     return F.struct(c.isNull().alias("n"), c.alias("v"))
 
 
+def drop_copies(df: DataFrame) -> DataFrame:
+    """One row for each group of rows that are exact copies of each other.
+
+    For tables whose rows sharing a key are always copies, this equals one row
+    per key, but plans as a hash aggregate over the whole row, combined
+    map-side, instead of a sort-based ``first()`` per key.
+    """
+    return df.distinct()
+
+
 def keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
     """Keep one row per ``keys``: the smallest under ``order`` (ascending sort
     keys), remaining ties broken by the other columns.  Column order is kept."""

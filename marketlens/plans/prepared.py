@@ -3,7 +3,9 @@
 Rules shared by all reports:
 
 * an order counts once per ``order_id`` and an item once per
-  ``(order_id, order_item_id)`` (repeated rows of a key are copies);
+  ``(order_id, order_item_id)``; rows repeating a key are exact copies, so
+  copies are dropped whole;
+* products, customers and sellers carry each id once;
 * status is trimmed and lower-cased;
 * an order time is valid only as an exact, real 'YYYY-MM-DD HH:MM:SS',
   otherwise null;
@@ -27,14 +29,13 @@ from pyspark.sql import functions as F
 
 from marketlens.functions.cleaning import clean_status, strict_timestamp
 from marketlens.functions.measures import gross
-from marketlens.operators.dedup import highest_first, keep_first, latest_first, lowest_first
+from marketlens.operators.dedup import drop_copies, highest_first, keep_first, latest_first, lowest_first
 from marketlens.sources.raw import ORDER_TIME_COLUMNS, RawTables, read_raw_tables
 
 
 def orders_table(shop_orders: DataFrame) -> DataFrame:
     """One row per order with clean status and valid-or-null times."""
-    base = shop_orders.dropDuplicates(["order_id"])
-    return base.select(
+    return drop_copies(shop_orders).select(
         "order_id", "customer_id",
         clean_status("order_status").alias("order_status"),
         *[strict_timestamp(c).alias(c) for c in ORDER_TIME_COLUMNS],
@@ -43,7 +44,7 @@ def orders_table(shop_orders: DataFrame) -> DataFrame:
 
 def items_table(order_items: DataFrame) -> DataFrame:
     """One row per (order_id, order_item_id) with its gross."""
-    return order_items.dropDuplicates(["order_id", "order_item_id"]).withColumn("gross", gross())
+    return drop_copies(order_items).withColumn("gross", gross())
 
 
 def customers_table(customers: DataFrame) -> DataFrame:
@@ -77,12 +78,13 @@ def translation_table(category_translation: DataFrame) -> DataFrame:
 def products_translated(products: DataFrame, category_translation: DataFrame) -> DataFrame:
     """Products with their English category; untranslated products stay with null.
 
-    The translation table is one row per category and does not grow with
-    the data, so it is broadcast.
+    The translation table is one row per category; no hint forces a
+    broadcast, so Spark broadcasts it only while its measured size stays under
+    ``spark.sql.autoBroadcastJoinThreshold`` and joins by shuffle beyond that.
     """
-    prods = products.dropDuplicates(["product_id"]).select(
+    prods = products.select(
         "product_id", F.nullif(F.trim("product_category_name"), F.lit("")).alias("product_category_name"))
-    return prods.join(F.broadcast(translation_table(category_translation)), "product_category_name", "left") \
+    return prods.join(translation_table(category_translation), "product_category_name", "left") \
         .select("product_id", "product_category_name", "product_category_name_english")
 
 

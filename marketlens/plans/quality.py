@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 from marketlens.functions.cleaning import (
     clean_status, count_text_missing, count_text_readable, strict_timestamp, time_is_unreadable,
 )
+from marketlens.operators.dedup import drop_copies
 from marketlens.sources.raw import PRIMARY_KEYS, PRODUCT_COUNT_COLUMNS, RawTables
 
 #: Country bounding box used to flag coordinate samples (degrees, edges inside).
@@ -99,7 +100,7 @@ def referential_orphans(raw: RawTables) -> DataFrame:
 def order_timeline_anomalies(raw: RawTables) -> DataFrame:
     """Orders whose times are unreadable or out of sequence, one row per
     (order, problem)."""
-    rows = raw.shop_orders.distinct()
+    rows = drop_copies(raw.shop_orders)
     purchase, approved, carrier, delivered = (strict_timestamp(c) for c in (
         "order_purchase_timestamp", "order_approved_at", "order_delivered_carrier_date",
         "order_delivered_customer_date"))
@@ -193,7 +194,7 @@ def shared_review_ids(raw: RawTables) -> DataFrame:
 
 def payment_reconciliation(raw: RawTables) -> DataFrame:
     """Orders whose payments differ from the price plus freight of their items."""
-    items = raw.order_items.dropDuplicates(["order_id", "order_item_id"]).groupBy("order_id").agg(
+    items = drop_copies(raw.order_items).groupBy("order_id").agg(
         F.sum(F.coalesce("price", F.lit(0)) + F.coalesce("freight_value", F.lit(0))).alias("items_gross"))
     pays = raw.order_payments.groupBy("order_id").agg(
         F.sum(F.coalesce("payment_value", F.lit(0))).alias("paid_value"))
@@ -213,12 +214,12 @@ def payment_reconciliation(raw: RawTables) -> DataFrame:
 def product_catalog_gaps(raw: RawTables) -> DataFrame:
     """Products with missing or unreadable catalogue attributes, one row per
     (product, gap)."""
-    prods = raw.products.dropDuplicates(["product_id"])
+    prods = raw.products
     names = (raw.category_translation
              .select(F.trim("product_category_name").alias("_cat")).where(F.col("_cat").isNotNull())
              .distinct().withColumn("_translated", F.lit(True)))
     cat = F.nullif(F.trim("product_category_name"), F.lit(""))
-    rows = prods.withColumn("_cat", cat).join(F.broadcast(names), "_cat", "left")
+    rows = prods.withColumn("_cat", cat).join(names, "_cat", "left")
     unreadable = reduce(lambda a, b: a | b, [~count_text_missing(c) & ~count_text_readable(c)
                                              for c in PRODUCT_COUNT_COLUMNS])
     missing = reduce(lambda a, b: a | b, [count_text_missing(c) for c in PRODUCT_COUNT_COLUMNS])

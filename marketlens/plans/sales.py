@@ -306,7 +306,7 @@ def category_monthly_growth(t: Prepared) -> DataFrame:
 
 def freight_by_weight_band(t: Prepared) -> DataFrame:
     """Freight and price of items by product weight band (grams)."""
-    prods = t.raw.products.dropDuplicates(["product_id"]).select("product_id", "product_weight_g") \
+    prods = t.raw.products.select("product_id", "product_weight_g") \
         .where(F.col("product_weight_g").isNotNull())
     w = F.col("product_weight_g")
     band = (F.when(w < 250, "0-249").when(w < 1000, "250-999").when(w < 5000, "1000-4999")

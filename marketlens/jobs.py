@@ -217,6 +217,21 @@ def top_products_per_category(spark: SparkSession, base_dir: str) -> DataFrame:
     return sales.top_products_per_category(_t(spark, base_dir))
 
 
+def state_repeat_rate(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Share of people buying more than once, per customer state."""
+    return customers.state_repeat_rate(_t(spark, base_dir))
+
+
+def category_delivery_delay(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Delivery against its estimate per English category."""
+    return operations.category_delivery_delay(_t(spark, base_dir))
+
+
+def quarterly_state_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Delivered gross per quarter and customer state with its share of the quarter."""
+    return sales.quarterly_state_revenue(_t(spark, base_dir))
+
+
 # Data quality ----------------------------------------------------------------
 
 def primary_key_violations(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -312,3 +312,20 @@ def repeat_purchase_intervals(t: Prepared) -> DataFrame:
         ratio("span", F.col("n_orders") - 1).alias("mean_gap_days"),
         F.col("span").cast("int").alias("first_to_last_days"),
     ).orderBy("customer_unique_id")
+
+
+def state_repeat_rate(t: Prepared) -> DataFrame:
+    """Per customer state: people with an active order there, those with two or
+    more, their orders and the repeat share.  Orders are first counted per
+    (state, person), a partial aggregate, so a reseller with many orders or a
+    state with a large share of people never sits whole in one task."""
+    per_person = active_orders(t).groupBy("customer_state", "customer_unique_id").agg(
+        F.count(F.lit(1)).alias("n"))
+    out = per_person.groupBy("customer_state").agg(
+        F.count(F.lit(1)).alias("people"),
+        F.count_if(F.col("n") >= 2).alias("repeat_people"),
+        F.sum("n").alias("orders"),
+    )
+    return out.select("customer_state", "people", "repeat_people", F.col("orders").cast("long"),
+                      pct("repeat_people", "people").alias("repeat_share_pct")) \
+        .orderBy(F.asc_nulls_first("customer_state"))

@@ -268,3 +268,21 @@ def order_facts(t: Prepared) -> DataFrame:
         days_between("order_estimated_delivery_date", "order_delivered_customer_date").cast("int")
         .alias("delay_days"),
     )
+
+
+def category_delivery_delay(t: Prepared) -> DataFrame:
+    """Per English category: delivered orders holding it, the mean calendar days
+    of delivery against the estimate (negative is early) and the late share,
+    over orders with both dates valid.  An order counts once per category."""
+    orders = delivered_orders(t).select(
+        "order_id",
+        days_between("order_estimated_delivery_date", "order_delivered_customer_date").alias("delay"))
+    rows = order_categories(t).join(orders, "order_id")
+    out = rows.groupBy("category").agg(
+        F.count(F.lit(1)).alias("delivered_orders"),
+        F.count("delay").alias("judged_orders"),
+        F.round(F.avg(F.col("delay").cast("decimal(20,0)")), 2).cast("double").alias("avg_days_vs_estimate"),
+        F.count_if(F.col("delay") > 0).alias("late_orders"),
+    )
+    return out.withColumn("late_pct", pct("late_orders", "judged_orders")).orderBy(
+        F.asc_nulls_last("category"))

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions.measures import (
-    equirectangular_km, mean_days, month_index, month_label, pct, ratio, round_half_up,
+    equirectangular_km, mean_days, month_index, month_label, pct, quarter_label, ratio, round_half_up,
     seconds_between, year_month,
 )
 from marketlens.operators.topk import top_k, top_k_per_group
@@ -323,3 +323,18 @@ def freight_by_weight_band(t: Prepared) -> DataFrame:
     order = F.when(F.col("band") == "0-249", 0).when(F.col("band") == "250-999", 1) \
         .when(F.col("band") == "1000-4999", 2).otherwise(3)
     return out.orderBy(order)
+
+
+def quarterly_state_revenue(t: Prepared) -> DataFrame:
+    """Delivered items and gross per calendar quarter of purchase and customer
+    state, with the state's share of the quarter's gross.  Items of orders
+    without a valid purchase time or customer record are left out; the share
+    is a window over one quarter's states, a few dozen rows."""
+    rows = (delivered_items(t).where(F.col("order_purchase_timestamp").isNotNull())
+            .join(t.customers.select("customer_id", "customer_state"), "customer_id"))
+    agg = rows.groupBy(quarter_label("order_purchase_timestamp").alias("quarter"), "customer_state").agg(
+        F.count(F.lit(1)).alias("items"), F.sum("gross").alias("_g"))
+    quarter_total = F.sum("_g").over(Window.partitionBy("quarter"))
+    return agg.select("quarter", "customer_state", "items", round_half_up("_g").alias("gross"),
+                      pct("_g", quarter_total).alias("share_pct")) \
+        .orderBy("quarter", F.asc_nulls_first("customer_state"))

@@ -232,6 +232,16 @@ def quarterly_state_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
     return sales.quarterly_state_revenue(_t(spark, base_dir))
 
 
+def installment_value_bands(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Payments and value per payment type and instalment band."""
+    return operations.installment_value_bands(_t(spark, base_dir))
+
+
+def seller_state_reviews(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Review scores of delivered orders per seller state."""
+    return operations.seller_state_reviews(_t(spark, base_dir))
+
+
 # Data quality ----------------------------------------------------------------
 
 def primary_key_violations(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -286,3 +286,61 @@ def category_delivery_delay(t: Prepared) -> DataFrame:
     )
     return out.withColumn("late_pct", pct("late_orders", "judged_orders")).orderBy(
         F.asc_nulls_last("category"))
+
+
+#: Instalment-count bands of a payment: (label, low, high), ends inclusive.
+INSTALLMENT_BANDS = (
+    ("0", 0, 0),
+    ("1", 1, 1),
+    ("2-3", 2, 3),
+    ("4-6", 4, 6),
+    ("7-10", 7, 10),
+    ("11+", 11, None),
+)
+
+
+def installment_band(n):
+    """Band label of an instalment count; null for a null or negative count."""
+    expr = None
+    for label, lo, hi in INSTALLMENT_BANDS:
+        cond = n >= lo if hi is None else n.between(lo, hi)
+        expr = F.when(cond, label) if expr is None else expr.when(cond, label)
+    return expr
+
+
+def installment_value_bands(t: Prepared) -> DataFrame:
+    """Per payment type and instalment band: payment rows, distinct orders,
+    total and mean payment value, to see how credit terms follow order size.
+    Every payment row counts, as the payments table has no key."""
+    rows = t.payments.select(
+        F.lower(F.trim("payment_type")).alias("payment_type"),
+        installment_band(F.col("payment_installments")).alias("installment_band"),
+        F.col("payment_installments").alias("_n"), "order_id", "payment_value")
+    out = rows.groupBy("payment_type", "installment_band").agg(
+        F.min("_n").alias("_lo"),
+        F.count(F.lit(1)).alias("payments"),
+        F.countDistinct("order_id").alias("orders"),
+        F.sum("payment_value").cast("decimal(38,2)").alias("total_value"),
+        round_half_up(F.avg("payment_value")).alias("avg_payment_value"),
+    )
+    return out.orderBy(F.asc_nulls_last("payment_type"), F.asc_nulls_last("_lo")).drop("_lo")
+
+
+def seller_state_reviews(t: Prepared) -> DataFrame:
+    """Per seller state: delivered orders holding its sellers' items, how many
+    were reviewed, the mean of the orders' review scores and the share of
+    reviewed orders scoring 2 or less.  An order counts once per state, with
+    the mean of its non-null review scores."""
+    states = (t.items.select("order_id", "seller_id")
+              .join(t.sellers.select("seller_id", F.trim("seller_state").alias("seller_state")), "seller_id")
+              .select("seller_state", "order_id").distinct())
+    rows = (states.join(delivered_orders(t).select("order_id"), "order_id")
+            .join(_order_scores(t), "order_id", "left"))
+    out = rows.groupBy("seller_state").agg(
+        F.count(F.lit(1)).alias("delivered_orders"),
+        F.count("order_score").alias("reviewed_orders"),
+        round_half_up(F.avg("order_score")).alias("avg_review_score"),
+        F.count_if(F.col("order_score") <= 2).alias("low_score_orders"),
+    )
+    return out.withColumn("low_score_pct", pct("low_score_orders", "reviewed_orders")).orderBy(
+        F.asc_nulls_first("seller_state"))

@@ -242,6 +242,11 @@ def seller_state_reviews(spark: SparkSession, base_dir: str) -> DataFrame:
     return operations.seller_state_reviews(_t(spark, base_dir))
 
 
+def seller_response_by_category(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Days from approval to carrier handoff, and late handoffs, per English category."""
+    return operations.seller_response_by_category(_t(spark, base_dir))
+
+
 # Data quality ----------------------------------------------------------------
 
 def primary_key_violations(spark: SparkSession, base_dir: str) -> DataFrame:

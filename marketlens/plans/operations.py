@@ -344,3 +344,33 @@ def seller_state_reviews(t: Prepared) -> DataFrame:
     )
     return out.withColumn("low_score_pct", pct("low_score_orders", "reviewed_orders")).orderBy(
         F.asc_nulls_first("seller_state"))
+
+
+def seller_response_by_category(t: Prepared) -> DataFrame:
+    """Per English category: orders handed to the carrier, the mean days from
+    approval to that handoff, and the share handed over after the latest
+    shipping limit of the category's items in the order.
+
+    An order counts once per category of its items; only orders with valid
+    approval and carrier times count.  Each (order, category) is one small
+    aggregate, so an order with many items of one category adds one row.
+    Repeated item rows change neither the grouping nor the maximum, so the raw
+    items are read without removing copies and the scan keeps three columns.
+    """
+    limits = (t.raw.order_items.select("order_id", "product_id", "shipping_limit_date")
+              .join(t.products.select("product_id", "product_category_name_english"), "product_id", "left")
+              .groupBy("order_id", F.col("product_category_name_english").alias("category"))
+              .agg(F.max("shipping_limit_date").alias("shipping_limit")))
+    handed = t.orders.where(F.col("order_approved_at").isNotNull() & F.col("order_delivered_carrier_date").isNotNull()) \
+        .select("order_id", "order_delivered_carrier_date",
+                seconds_between("order_approved_at", "order_delivered_carrier_date").alias("secs"))
+    rows = limits.join(handed, "order_id")
+    judged = F.col("shipping_limit").isNotNull()
+    out = rows.groupBy("category").agg(
+        F.count(F.lit(1)).alias("orders"),
+        mean_days("secs").alias("avg_handoff_days"),
+        F.count_if(judged).alias("judged_orders"),
+        F.count_if(judged & (F.col("order_delivered_carrier_date") > F.col("shipping_limit"))).alias("late_handoffs"),
+    )
+    return out.withColumn("late_handoff_pct", pct("late_handoffs", "judged_orders")).orderBy(
+        F.asc_nulls_last("category"))

@@ -247,6 +247,16 @@ def seller_response_by_category(spark: SparkSession, base_dir: str) -> DataFrame
     return operations.seller_response_by_category(_t(spark, base_dir))
 
 
+def monthly_delivery_promise(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Promised against actual delivery days per purchase month."""
+    return operations.monthly_delivery_promise(_t(spark, base_dir))
+
+
+def seller_cohort_retention(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Seller cohorts by first month of sales and their later activity."""
+    return operations.seller_cohort_retention(_t(spark, base_dir))
+
+
 # Data quality ----------------------------------------------------------------
 
 def primary_key_violations(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions.measures import (
-    days_between, mean_days, pct, round_half_up, seconds_between,
+    days_between, mean_days, month_index, pct, round_half_up, seconds_between,
 )
+from marketlens.plans.customers import active
 from marketlens.plans.prepared import Prepared
 from marketlens.plans.sales import CANCELED, DELIVERED, delivered_orders
 
@@ -374,3 +375,50 @@ def seller_response_by_category(t: Prepared) -> DataFrame:
     )
     return out.withColumn("late_handoff_pct", pct("late_handoffs", "judged_orders")).orderBy(
         F.asc_nulls_last("category"))
+
+
+def monthly_delivery_promise(t: Prepared) -> DataFrame:
+    """Per purchase month of delivered orders: the mean promised calendar days
+    (purchase date to estimated date), the mean actual days to delivery, the
+    mean calendar days the delivery beat the estimate by (negative is late)
+    and the late share, over orders with all three times valid.  Shows whether
+    promises kept pace with delivery."""
+    purchase, delivered, estimated = (F.col("order_purchase_timestamp"), F.col("order_delivered_customer_date"),
+                                      F.col("order_estimated_delivery_date"))
+    rows = delivered_orders(t).where(purchase.isNotNull() & delivered.isNotNull() & estimated.isNotNull()).select(
+        F.date_format(purchase, "yyyy-MM").alias("month"),
+        days_between(purchase, estimated).alias("promised"),
+        seconds_between(purchase, delivered).alias("secs"),
+        days_between(delivered, estimated).alias("slack"))
+    out = rows.groupBy("month").agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.round(F.avg(F.col("promised").cast("decimal(20,0)")), 2).cast("double").alias("avg_promised_days"),
+        mean_days("secs").alias("avg_actual_days"),
+        F.round(F.avg(F.col("slack").cast("decimal(20,0)")), 2).cast("double").alias("avg_slack_days"),
+        F.count_if(F.col("slack") < 0).alias("late_orders"),
+    )
+    return out.withColumn("late_pct", pct("late_orders", "orders")).orderBy("month")
+
+
+def seller_cohort_retention(t: Prepared) -> DataFrame:
+    """Sellers by the month of their first sale on a live order (status known
+    and not canceled, valid purchase time), and how many of each cohort sell
+    again 0, 1, 2, … months later.
+
+    Items are first reduced to distinct (seller, month) pairs, so the window
+    finding each seller's first month sorts at most one row per calendar month
+    of that seller, however many items the seller has.
+    """
+    live = t.orders.where(active() & F.col("order_purchase_timestamp").isNotNull()) \
+        .select("order_id", month_index("order_purchase_timestamp").alias("mi"))
+    months = (t.raw.order_items.where(F.col("seller_id").isNotNull()).select("order_id", "seller_id")
+              .join(live, "order_id").select("seller_id", "mi").distinct())
+    first = F.min("mi").over(Window.partitionBy("seller_id"))
+    since = months.withColumn("first_mi", first).withColumn("months_since", (F.col("mi") - F.col("first_mi")).cast("int"))
+    counts = since.groupBy("first_mi", "months_since").agg(F.count(F.lit(1)).alias("active_sellers"))
+    size = F.max(F.when(F.col("months_since") == 0, F.col("active_sellers"))).over(Window.partitionBy("first_mi"))
+    return counts.withColumn("cohort_size", size).select(
+        F.format_string("%04d-%02d", F.floor(F.col("first_mi") / 12).cast("int"),
+                        (F.col("first_mi") % 12 + 1).cast("int")).alias("cohort_month"),
+        "months_since", "cohort_size", "active_sellers",
+        pct("active_sellers", "cohort_size").alias("retention_pct")).orderBy("cohort_month", "months_since")

@@ -257,6 +257,11 @@ def seller_cohort_retention(spark: SparkSession, base_dir: str) -> DataFrame:
     return operations.seller_cohort_retention(_t(spark, base_dir))
 
 
+def distance_delivery_bands(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Delivery days and late share of delivered orders per distance band."""
+    return sales.distance_delivery_bands(_t(spark, base_dir))
+
+
 # Data quality ----------------------------------------------------------------
 
 def primary_key_violations(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -338,3 +338,41 @@ def quarterly_state_revenue(t: Prepared) -> DataFrame:
     return agg.select("quarter", "customer_state", "items", round_half_up("_g").alias("gross"),
                       pct("_g", quarter_total).alias("share_pct")) \
         .orderBy("quarter", F.asc_nulls_first("customer_state"))
+
+
+#: Upper ends, in km, of the distance bands of an order's farthest item; the
+#: last band is open.
+DISTANCE_BAND_EDGES = (50, 200, 500, 1000, 2000)
+
+
+def distance_delivery_bands(t: Prepared, edges: tuple[int, ...] = DISTANCE_BAND_EDGES) -> DataFrame:
+    """Delivered orders banded by the seller-to-customer distance of their
+    farthest located item: orders, mean of that distance, mean days to
+    delivery and the late share, to show how distance drives delivery.
+
+    Items are reduced to one row per order before the order's times join in,
+    so the join and the band aggregate see one row per order.  Repeated item
+    rows cannot change a maximum, so the raw items are read as they are.
+    """
+    orders = delivered_orders(t)
+    items = t.raw.order_items.select("order_id", "seller_id").join(orders.select("order_id", "customer_id"), "order_id")
+    far = located_items(t, items).groupBy("order_id").agg(F.max("distance_km").alias("km"))
+    delivered, estimated = F.col("order_delivered_customer_date"), F.col("order_estimated_delivery_date")
+    rows = far.join(orders.select(
+        "order_id", seconds_between("order_purchase_timestamp", delivered).alias("secs"),
+        (F.to_date(delivered) > F.to_date(estimated)).alias("late")), "order_id")
+    lows = (0, *edges)
+    band, low = None, None
+    for lo, hi in zip(lows, (*edges, None)):
+        label = f"{lo}+" if hi is None else f"{lo}-{hi}"
+        cond = F.col("km") >= lo if hi is None else F.col("km") < hi
+        band = F.when(cond, label) if band is None else band.when(cond, label)
+        low = F.when(cond, lo) if low is None else low.when(cond, lo)
+    out = rows.groupBy(band.alias("distance_band"), low.alias("_lo")).agg(
+        F.count(F.lit(1)).alias("orders"),
+        round_half_up(F.avg("km")).alias("avg_distance_km"),
+        mean_days("secs").alias("avg_delivery_days"),
+        F.count("late").alias("judged_orders"),
+        F.count_if("late").alias("late_orders"),
+    )
+    return out.withColumn("late_pct", pct("late_orders", "judged_orders")).orderBy("_lo").drop("_lo")

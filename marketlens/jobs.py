@@ -262,6 +262,11 @@ def distance_delivery_bands(spark: SparkSession, base_dir: str) -> DataFrame:
     return sales.distance_delivery_bands(_t(spark, base_dir))
 
 
+def listing_quality_reviews(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Review scores of delivered orders by the photo count of the products bought."""
+    return operations.listing_quality_reviews(_t(spark, base_dir))
+
+
 # Data quality ----------------------------------------------------------------
 
 def primary_key_violations(spark: SparkSession, base_dir: str) -> DataFrame:

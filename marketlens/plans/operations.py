@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketlens.functions.cleaning import parse_count
 from marketlens.functions.measures import (
     days_between, mean_days, month_index, pct, round_half_up, seconds_between,
 )
@@ -422,3 +423,43 @@ def seller_cohort_retention(t: Prepared) -> DataFrame:
                         (F.col("first_mi") % 12 + 1).cast("int")).alias("cohort_month"),
         "months_since", "cohort_size", "active_sellers",
         pct("active_sellers", "cohort_size").alias("retention_pct")).orderBy("cohort_month", "months_since")
+
+
+#: Photo-count bands of a product listing: (label, low, high), ends inclusive.
+PHOTO_BANDS = (
+    ("0", 0, 0),
+    ("1", 1, 1),
+    ("2-3", 2, 3),
+    ("4-6", 4, 6),
+    ("7+", 7, None),
+)
+
+
+def listing_quality_reviews(t: Prepared) -> DataFrame:
+    """Review scores of delivered orders by the photo count of the products
+    bought: per photo band (null when the count is missing or unreadable),
+    products, (order, product) pairs, those reviewed, their mean order score
+    and the share scoring 2 or less.  An order counts once per distinct
+    product, with the mean of its non-null review scores; a product listed
+    twice takes its smallest readable count."""
+    photos = F.col("_photos")
+    band = None
+    for label, lo, hi in PHOTO_BANDS:
+        cond = photos >= lo if hi is None else photos.between(lo, hi)
+        band = F.when(cond, label) if band is None else band.when(cond, label)
+    products = t.raw.products.groupBy("product_id").agg(F.min(parse_count("product_photos_qty")).alias("_photos")) \
+        .withColumn("photo_band", band)
+    pairs = (t.raw.order_items.select("order_id", "product_id").distinct()
+             .join(delivered_orders(t).select("order_id"), "order_id")
+             .join(products, "product_id")
+             .join(_order_scores(t), "order_id", "left"))
+    out = pairs.groupBy("photo_band").agg(
+        F.min("_photos").alias("_lo"),
+        F.countDistinct("product_id").alias("products"),
+        F.count(F.lit(1)).alias("order_products"),
+        F.count("order_score").alias("reviewed"),
+        round_half_up(F.avg("order_score")).alias("avg_review_score"),
+        F.count_if(F.col("order_score") <= 2).alias("low_score"),
+    )
+    return out.withColumn("low_score_pct", pct("low_score", "reviewed")).orderBy(F.asc_nulls_first("_lo")) \
+        .drop("_lo")

@@ -114,8 +114,10 @@ def review_response_time(t: Prepared) -> DataFrame:
 
 def order_categories(t: Prepared) -> DataFrame:
     """Distinct (order, English category) pairs of the orders' items; an
-    unknown or untranslated product gives a null category."""
-    return (t.items.select("order_id", "product_id")
+    unknown or untranslated product gives a null category.  The result is
+    distinct, so repeated item rows cannot change it and the raw items are
+    read without removing copies first."""
+    return (t.raw.order_items.select("order_id", "product_id")
             .join(t.products.select("product_id", "product_category_name_english"), "product_id", "left")
             .select("order_id", F.col("product_category_name_english").alias("category")).distinct())
 
@@ -136,26 +138,50 @@ def category_copurchase_pairs(t: Prepared, min_orders: int = 2) -> DataFrame:
     """Pairs of English categories bought together in at least ``min_orders``
     orders, with their share of multi-category orders and their lift.
 
-    Pairs are formed inside each order from its distinct non-null categories,
-    which the category catalogue bounds, not the data volume.
+    Each order is reduced to its sorted set of distinct non-null categories,
+    which the category catalogue bounds, not the data volume, and orders with
+    the same set are counted together.  Every distinct set then emits, in one
+    pass, a row per category, a row per pair and two total rows, all weighted
+    by its order count, and one aggregate sums them.  That result is bounded
+    by the catalogue (categories plus pairs plus two), so windows over it
+    attach each pair's category counts and the totals without joins or a
+    round trip through the driver.
     """
     oc = order_categories(t).where(F.col("category").isNotNull())
-    per_order = oc.groupBy("order_id").agg(F.count(F.lit(1)).alias("k"))
-    stats = per_order.agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("k") >= 2).alias("m")).first()
-    n_orders, multi = stats["n"], stats["m"]
-    per_cat = oc.groupBy("category").agg(F.count(F.lit(1)).alias("c"))
-    a = oc.select("order_id", F.col("category").alias("category_a"))
-    b = oc.select("order_id", F.col("category").alias("category_b"))
-    pairs = (a.join(b, "order_id").where(F.col("category_a") < F.col("category_b"))
-             .groupBy("category_a", "category_b").agg(F.count(F.lit(1)).alias("orders"))
-             .where(F.col("orders") >= min_orders))
-    ca = per_cat.select(F.col("category").alias("category_a"), F.col("c").alias("ca"))
-    cb = per_cat.select(F.col("category").alias("category_b"), F.col("c").alias("cb"))
-    out = pairs.join(ca, "category_a").join(cb, "category_b")
-    share = F.try_divide(F.col("orders").cast("decimal(38,6)") * 100, F.lit(multi).cast("decimal(38,0)"))
-    lift = F.try_divide(F.col("orders").cast("decimal(38,6)") * F.lit(n_orders),
+    per_order = oc.groupBy("order_id").agg(F.array_sort(F.collect_set("category")).alias("cats"))
+    baskets = per_order.groupBy("cats").agg(F.count(F.lit(1)).alias("n"))
+    cats, size = F.col("cats"), F.size("cats")
+
+    def entry(kind, a, b):
+        return F.struct(F.lit(kind).alias("kind"), a.cast("string").alias("a"), b.cast("string").alias("b"))
+
+    nothing = F.lit(None)
+    singles = F.transform(cats, lambda c: entry("category", c, nothing))
+    pairs = F.flatten(F.transform(
+        F.sequence(F.lit(1), size - 1),
+        lambda i: F.transform(F.slice(cats, i + 1, size - i), lambda b: entry("pair", F.element_at(cats, i), b))))
+    totals = F.when(size >= 2, F.array(entry("orders", nothing, nothing), entry("multi", nothing, nothing))) \
+        .otherwise(F.array(entry("orders", nothing, nothing)))
+    entries = F.when(size >= 2, F.concat(singles, pairs, totals)).otherwise(F.concat(singles, totals))
+    sums = (baskets.select(F.explode(entries).alias("e"), "n").select("e.*", "n")
+            .groupBy("kind", "a", "b").agg(F.sum("n").alias("v")))
+
+    def value_of(kind):
+        return F.max(F.when(F.col("kind") == kind, F.col("v")))
+
+    is_pair = F.col("kind") == "pair"
+    everything = Window.partitionBy()  # categories plus pairs plus two rows
+    out = (sums.withColumn("ca", value_of("category").over(Window.partitionBy("a")))
+           .withColumn("cb", value_of("category").over(
+               Window.partitionBy(F.when(is_pair, F.col("b")).otherwise(F.col("a")))))
+           .withColumn("n_orders", value_of("orders").over(everything))
+           .withColumn("multi", value_of("multi").over(everything))
+           .where(is_pair & (F.col("v") >= min_orders)))
+    share = F.try_divide(F.col("v").cast("decimal(38,6)") * 100, F.col("multi").cast("decimal(38,0)"))
+    lift = F.try_divide(F.col("v").cast("decimal(38,6)") * F.col("n_orders"),
                         (F.col("ca") * F.col("cb")).cast("decimal(38,0)"))
-    return out.select("category_a", "category_b", "orders",
+    return out.select(F.col("a").alias("category_a"), F.col("b").alias("category_b"),
+                      F.col("v").cast("long").alias("orders"),
                       F.round(share, 4).cast("double").alias("share_pct"),
                       F.round(lift, 4).cast("double").alias("lift")) \
         .orderBy(F.desc("orders"), "category_a", "category_b")

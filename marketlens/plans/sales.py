@@ -185,15 +185,17 @@ def _service_quality(t: Prepared, owner_orders: DataFrame, key: str) -> DataFram
 
 def seller_service_quality(t: Prepared) -> DataFrame:
     """Review score and cancellation rate per seller, each order counted once per
-    seller whatever its status and however many items or reviews it has."""
-    owner = t.items.select("seller_id", "order_id").distinct()
+    seller whatever its status and however many items or reviews it has.
+    The pairs are distinct, so the raw items serve without removing copies."""
+    owner = t.raw.order_items.select("seller_id", "order_id").distinct()
     return _service_quality(t, owner, "seller_id").orderBy("seller_id")
 
 
 def category_service_quality(t: Prepared) -> DataFrame:
     """Review score and cancellation rate per English category, each order
-    counted once per category."""
-    owner = (t.items.select("order_id", "product_id")
+    counted once per category.  The pairs are distinct, so the raw items serve
+    without removing copies."""
+    owner = (t.raw.order_items.select("order_id", "product_id")
              .join(t.products.select("product_id", "product_category_name_english"), "product_id", "left")
              .select(F.col("product_category_name_english").alias("category"), "order_id").distinct())
     return _service_quality(t, owner, "category").orderBy(F.asc_nulls_last("category"))

@@ -26,7 +26,11 @@ def _norm(v):
 
 
 def _key(row):
-    return tuple((0, "") if v is None else (1, round(v, 1)) if isinstance(v, float) else (1, str(v)) for v in row)
+    """Sort key tolerant of float noise (floats rounded to 0.1), with the exact
+    values breaking ties so that rows of a keyless table pair up in order."""
+    rounded = tuple((0, "") if v is None else (1, round(v, 1)) if isinstance(v, float) else (1, str(v)) for v in row)
+    exact = tuple((0, 0.0) if v is None else (1, v) if isinstance(v, float) else (1, 0.0) for v in row)
+    return rounded, exact
 
 
 def _close(a, b):

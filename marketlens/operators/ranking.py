@@ -81,10 +81,9 @@ def running_rank(df: DataFrame, measure: str, id_col: str, rank_col: str = "rank
     """Rank rows by ``measure`` (descending by default, nulls last), then ``id_col``
     ascending, 1 upwards without gaps, and add the running sum of ``measure``
     over rows ranked at or above each row plus the grand total."""
-    from marketlens.session import checkpoint_root
+    from marketlens.session import materialize
 
-    checkpoint_root(df.sparkSession)
-    base = df.checkpoint(eager=True)
+    base = materialize(df, "ranks")
     n_rows = base.count()
     m = F.col(measure)
     key = F.struct(m.isNull().cast("int").alias("a"), F.coalesce(-m if descending else m, F.lit(0)).alias("b"),

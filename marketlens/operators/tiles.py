@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.operators.ranking import ROWS_PER_BUCKET, bucket_offsets, range_buckets, sort_key
-from marketlens.session import checkpoint_root
+from marketlens.session import materialize
 
 
 @dataclass(frozen=True)
@@ -41,11 +41,10 @@ def add_tiles(df: DataFrame, specs: list[TileSpec], id_col: str, n_tiles: int =
     """Add one ``n_tiles``-quantile tile column per spec.
 
     Each ordering puts null measures first and breaks ties by ``id_col``
-    ascending, nulls first.  The input is checkpointed once to the shared
-    checkpoint folder, since it is read several times.
+    ascending, nulls first.  The input is written once to the shared folder,
+    since it is read several times.
     """
-    checkpoint_root(df.sparkSession)
-    base = df.checkpoint(eager=True)
+    base = materialize(df, "tiles")
     n_rows = base.count()
     plans = []
     for spec in specs:

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 #: Settings every job relies on: adaptive execution re-plans joins and
 #: partition counts from runtime sizes and splits skewed join partitions.
@@ -58,3 +59,17 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, name: str) -> str:
     """A folder for written tables of job ``name`` under the shared folder."""
     return f"{checkpoint_root(spark).rstrip('/')}/marketlens/{name}"
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once as Parquet to a fresh folder under the shared folder
+    and read it back.
+
+    Later reads start from the files, so lineage is cut and a lost executor
+    never forces the input to be recomputed.  Unlike a reliable checkpoint of
+    a plan that is not persisted, which computes it once to count and again
+    to write, the input is computed exactly once.
+    """
+    path = f"{work_dir(df.sparkSession, name)}/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)

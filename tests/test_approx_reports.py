@@ -84,3 +84,25 @@ def test_top_products_keep_every_heavy_hitter(spark, duck):
             assert product not in got, product
     for product, est in got.items():
         assert abs(est - counts[product]) <= 0.0005 * n, product
+
+
+def test_column_profile_estimates_within_bound(spark, duck):
+    con, base = duck
+    exact = {}
+    for table in TABLE_NAMES:
+        cols = [r[0] for r in con.execute(f"DESCRIBE {table}").fetchall()]
+        parts = ", ".join(f"count(*) - count({c}), count(DISTINCT {c})" for c in cols)
+        row = con.execute(f"SELECT count(*), {parts} FROM {table}").fetchone()
+        for k, c in enumerate(cols):
+            exact[(table, c)] = (row[0], row[1 + 2 * k], row[2 + 2 * k])
+    got = {(r["table_name"], r["column_name"]): r for r in jobs.approx_column_profile(spark, base).collect()}
+    assert set(got) == set(exact)
+    for key, (n_rows, n_null, n_distinct) in exact.items():
+        r = got[key]
+        assert (r["n_rows"], r["n_null"]) == (n_rows, n_null), key
+        bound = 10 if n_distinct < 200 else 0.05 * n_distinct
+        assert abs(r["est_distinct"] - n_distinct) <= bound, key
+        if n_distinct == 1 or n_null == n_rows:
+            assert r["droppable"], key
+        if 2 <= n_distinct <= 10:
+            assert not r["droppable"], key

@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 from marketlens.llm.decontaminate import find_passages
 from marketlens.llm.labelled import in_fold
 from marketlens.llm.licenses import find_licenses
+from marketlens.llm.near_duplicates import near_duplicates
 from marketlens.llm.packing import pack
 from marketlens.llm.quality import quality_model, quality_score
+from marketlens.llm.repeats import remove_repeats
 from marketlens.llm.toxicity import toxicity_model, toxicity_score
 from marketlens.llm.warc import read_archives, write_archives
 from marketlens.session import work_dir
@@ -71,3 +73,16 @@ def document_licenses(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     found = find_licenses(_table(spark, snapshot_dir, "documents").select("doc_id", "text")).select("doc_id", "licenses.*")
     return found.select("doc_id", "n_words", "n_base", "first_word", "last_word",
                         F.array_join("base_labels", ",").alias("base_labels"), F.array_join("labels", ",").alias("labels"), "score")
+
+
+def document_components(spark: SparkSession, snapshot_dir: str) -> DataFrame:
+    """Groups of documents that share at least 85 % of their three-word shingles."""
+    found = near_duplicates(_table(spark, snapshot_dir, "documents"), width=3, percent=85)
+    return found.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
+
+
+def documents_without_repeats(spark: SparkSession, snapshot_dir: str) -> DataFrame:
+    """What is left of every document without 50-word passages of earlier ones."""
+    left = remove_repeats(_table(spark, snapshot_dir, "documents").select("doc_id", "text"))
+    words = F.btrim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+", " "))
+    return left.select("doc_id", "n_words", "n_removed", F.sha2(words.cast("binary"), 256).alias("kept_sha256"))

@@ -159,10 +159,10 @@ def find_passages(documents: DataFrame, benchmark: DataFrame, width: int = 13, o
         if part == 0:
             documents = documents.withColumn(name, scan(F.col("text"), passages))
         else:
-            documents = materialize(documents, "decontaminate").withColumn("more_overlap", scan(F.col("text"), passages))
-            documents = documents.withColumn(name, F.struct(
-                f"{name}.n_words", F.concat(f"{name}.spans", "more_overlap.spans").alias("spans"),
-                F.concat(f"{name}.items", "more_overlap.items").alias("items"))).drop("more_overlap")
+            both = F.struct(F.col(name).alias("a"), scan(F.col("text"), passages).alias("b"))
+            documents = materialize(documents, "decontaminate").withColumn(name, both).withColumn(name, F.struct(
+                f"{name}.a.n_words", F.concat(f"{name}.a.spans", f"{name}.b.spans").alias("spans"),
+                F.concat(f"{name}.a.items", f"{name}.b.items").alias("items")))
     covered = F.aggregate(
         F.array_sort(f"{name}.spans"), F.struct(F.lit(0).alias("n"), F.lit(0).alias("end")),
         lambda so_far, span: F.struct(

@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 from marketlens.llm.decontaminate import find_passages
 from marketlens.llm.labelled import in_fold
 from marketlens.llm.licenses import find_licenses
+from marketlens.llm.main_text import main_text, main_text_model
 from marketlens.llm.near_duplicates import near_duplicates
+from marketlens.llm.neighbours import nearest
 from marketlens.llm.packing import pack
 from marketlens.llm.quality import quality_model, quality_score
 from marketlens.llm.repeats import remove_repeats
@@ -78,11 +80,23 @@ def document_licenses(spark: SparkSession, snapshot_dir: str) -> DataFrame:
 def document_components(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """Groups of documents that share at least 85 % of their three-word shingles."""
     found = near_duplicates(_table(spark, snapshot_dir, "documents"), width=3, percent=85)
-    return found.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
+    return found.select("doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"))
 
 
 def documents_without_repeats(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """What is left of every document without 50-word passages of earlier ones."""
     left = remove_repeats(_table(spark, snapshot_dir, "documents").select("doc_id", "text"))
     words = F.btrim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+", " "))
-    return left.select("doc_id", "n_words", "n_removed", F.sha2(words.cast("binary"), 256).alias("kept_sha256"))
+    return left.select("doc_id", "repeats.n_words", "repeats.n_removed", F.sha2(words.cast("binary"), 256).alias("kept_sha256"))
+
+
+def similar_vectors(spark: SparkSession, snapshot_dir: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth one."""
+    return nearest(_table(spark, snapshot_dir, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def page_texts(spark: SparkSession, snapshot_dir: str) -> DataFrame:
+    """The main text of every page."""
+    pages = _table(spark, snapshot_dir, "pages")
+    return (pages.select("page_id", "url", main_text(F.col("html"), main_text_model()).alias("text"))
+            .withColumn("n_chars", F.length("text").cast("long")))

@@ -26,7 +26,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.llm.components import connected
@@ -100,8 +100,15 @@ def new_links(held: list[np.ndarray], blocks: np.ndarray, percent: int) -> list[
     return links
 
 
+def text_class() -> Column:
+    return F.unhex(F.md5(F.coalesce(F.col("text").cast("binary"), F.lit(b""))))
+
+
 def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
-    """One row per document: `doc_id`, `n_shingles` and `component_id`, the smallest doc_id of its component."""
+    """One row per document: `doc_id`, `n_shingles` and `component_id`, the smallest doc_id of its component.
+
+    `class` tells texts apart and `component` components, also where ids are missing or repeat.
+    """
     @F.arrow_udf("struct<n_shingles:long,bands:array<long>>")
     def marks(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         hashes = WordHashes()
@@ -116,8 +123,7 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) ->
             yield pa.StructArray.from_arrays([pa.array(sizes, pa.int64()), lists], ["n_shingles", "bands"])
 
     text = F.col("text").cast("binary")
-    same_text = F.unhex(F.md5(F.coalesce(text, F.lit(b""))))
-    marked = materialize(documents.select("doc_id", same_text.alias("class"), marks(text).alias("marks"))
+    marked = materialize(documents.select("doc_id", text_class().alias("class"), marks(text).alias("marks"))
                          .select("doc_id", "class", "marks.*"), "shingle_marks")
     classes = (marked.where("n_shingles > 0").groupBy("class")
                .agg(F.min("doc_id").alias("doc_id"), F.first("bands").alias("bands")))
@@ -131,7 +137,7 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) ->
     shards = 1 + (placed.agg(F.sum("blocks")).first()[0] or 0) // BLOCK
     own = F.pmod(F.xxhash64("class"), F.col("blocks")).cast("int")
     pairs = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    members = (documents.select(F.col("doc_id").alias("text_id"), same_text.alias("text_class"), text.alias("text"))
+    members = (documents.select(F.col("doc_id").alias("text_id"), text_class().alias("text_class"), text.alias("text"))
                .join(placed, (F.col("text_class") == F.col("class")) & F.col("text_id").eqNullSafe(F.col("doc_id")))
                .select("class", "group", own.alias("own"), pairs.alias("other"), "text")
                .withColumn("pair", F.xxhash64("group", F.least("own", "other"), F.greatest("own", "other")))
@@ -152,7 +158,27 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) ->
     found = connected(members.groupBy("shard").applyInArrow(confirm, "a binary, b binary"))
     roots = found.union(found.select("b", "b").distinct()).toDF("class", "root").join(classes.select("class", "doc_id"), "class")
     lowest = roots.groupBy("root").agg(F.min("doc_id").alias("component_id"))
-    lowest = roots.join(lowest, "root").select("class", "component_id")
+    lowest = roots.join(lowest, "root").select("class", F.col("root").alias("component"), "component_id")
     firsts = classes.select("class", F.col("doc_id").alias("class_id"))
     return (marked.drop("bands").join(firsts, "class", "left").join(lowest, "class", "left")
-            .select("doc_id", "n_shingles", F.coalesce("component_id", "class_id", "doc_id").alias("component_id")))
+            .select("doc_id", "n_shingles", F.coalesce("component_id", "class_id", "doc_id").alias("component_id"),
+                    "class", F.coalesce("component", "class").alias("component")))
+
+
+def keep_one_of_each(documents: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
+    """The documents without near duplicates: of each component, the row with the smallest known doc_id stays.
+
+    Of rows that repeat both id and text, one stays. Documents without words are
+    duplicates of nothing else. Only the ids of rows to drop are joined to the texts.
+    """
+    found = materialize(near_duplicates(documents, width, percent), "near_duplicates")
+    rank = F.struct(F.col("doc_id").isNull(), "doc_id", "class")
+    first = found.where("n_shingles > 0").groupBy("component").agg(F.min(rank).alias("first"))
+    late = found.where("n_shingles > 0").join(first, "component").where(rank != F.col("first"))
+    twice = found.groupBy("doc_id", "class").count().where("count > 1")
+    late, twice = (rows.select(F.col("doc_id").alias("other_id"), F.col("class").alias("other_class")).distinct()
+                   for rows in (late, twice))
+    same = F.col("doc_id").eqNullSafe(F.col("other_id")) & (text_class() == F.col("other_class"))
+    left = documents.join(late, same, "left_anti")
+    return left.join(twice, same, "left_anti").unionByName(
+        left.join(twice, same, "left_semi").dropDuplicates(["doc_id", "text"]))

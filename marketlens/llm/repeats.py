@@ -161,11 +161,12 @@ class Finder:
         later = (owners > first) | (several > 0)
         return by_chunk(shard, rows[later], {"windows": hashes[later], "owners": first[later]})
 
-    def cut(self, chunk: pa.Table, hits: pa.Table, repeats: dict[str, np.ndarray]) -> pa.Table:
+    def cut(self, chunk: pa.Table, hits: pa.Table) -> pa.Table:
         """The documents without the words of windows that earlier documents own."""
         anchors = np.unique(gathered(hits["anchors"], np.uint64)[0])
-        order = np.argsort(repeats["windows"])
-        known, first = repeats["windows"][order], repeats["owners"][order]
+        known, first = gathered(hits["windows"], np.uint64)[0], gathered(hits["owners"], np.int64)[0]
+        order = np.argsort(known)
+        known, first = known[order], first[order]
         texts, totals, removed = [], [], []
         for text, owner in zip(chunk["text"], owners_of(chunk), strict=True):
             text = text.as_py()
@@ -181,8 +182,8 @@ class Finder:
             totals.append(total)
             removed.append(int(gone.sum()))
             texts.append(without(text, gone) if removed[-1] else text)
-        return (chunk.drop_columns(["chunk"]).set_column(chunk.column_names.index("text"), "text", pa.array(texts, pa.binary()))
-                .append_column("n_words", pa.array(totals, pa.int64())).append_column("n_removed", pa.array(removed, pa.int64())))
+        return pa.table({"others": chunk["others"], "text": pa.array(texts, pa.binary()),
+                         "n_words": pa.array(totals, pa.int64()), "n_removed": pa.array(removed, pa.int64())})
 
 
 def without(text: bytes, gone: np.ndarray) -> bytes:
@@ -192,32 +193,30 @@ def without(text: bytes, gone: np.ndarray) -> bytes:
     return b" ".join(text[spans[a][0] : spans[b - 1][1]] for a, b in zip(edges[::2], edges[1::2], strict=True))
 
 
-def remove_repeats(documents: DataFrame, width: int = 50, chunk_bytes: int = 8_000_000) -> DataFrame:
-    """Documents with shortened texts and the added columns `n_words` and `n_removed`.
+def remove_repeats(documents: DataFrame, width: int = 50, chunk_bytes: int = 8_000_000, name: str = "repeats") -> DataFrame:
+    """Documents with shortened texts and a struct column of `n_words` and `n_removed`.
 
-    `width` must be even. Texts without repeats stay as they are.
+    `width` must be even. Texts without repeats stay as they are. A column that
+    already has the name of the added one is replaced.
     """
     if width < 2 or width % 2:
         raise ValueError("width must be even")
     chunks = 1 + (documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // chunk_bytes
     finder = Finder(width, chunks)
-    kinds = documents.schema
-    columns = ", ".join(f"`{field.name}` {'binary' if field.name == 'text' else field.dataType.simpleString()}" for field in kinds)
-    texts = (documents.withColumn("text", F.col("text").cast("binary"))
-             .withColumn("chunk", F.pmod(F.xxhash64("doc_id"), F.lit(chunks))))
-    by_chunk_ = texts.groupBy("chunk")
-    anchors = (by_chunk_.applyInArrow(lambda chunk: finder.probes(chunk), "shard long, chunk long, probes binary")
+    others = F.struct("doc_id", *[column for column in documents.columns if column not in ("doc_id", "text", name)])
+    texts = documents.select(others.alias("others"), "doc_id", F.col("text").cast("binary").alias("text"),
+                             F.pmod(F.xxhash64("doc_id"), F.lit(chunks)).alias("chunk"))
+    grouped = texts.groupBy("chunk")
+    anchors = (grouped.applyInArrow(lambda chunk: finder.probes(chunk), "shard long, chunk long, probes binary")
                .groupBy("shard").applyInArrow(lambda shard: finder.anchors(shard), "chunk long, anchors binary"))
-    owned = (by_chunk_.cogroup(anchors.groupBy("chunk"))
-             .applyInArrow(lambda chunk, hits: finder.claims(chunk, hits), "shard long, chunk long, windows binary, owners binary, several binary")
+    owned = (grouped.cogroup(anchors.groupBy("chunk"))
+             .applyInArrow(lambda chunk, hits: finder.claims(chunk, hits),
+                           "shard long, chunk long, windows binary, owners binary, several binary")
              .groupBy("shard").applyInArrow(lambda shard: finder.repeats(shard), "chunk long, windows binary, owners binary"))
-    found = anchors.withColumns({"windows": F.lit(None).cast("binary"), "owners": F.lit(None).cast("binary")}).unionByName(
-        owned.withColumn("anchors", F.lit(None).cast("binary")))
-
-    def cut(chunk: pa.Table, hits: pa.Table) -> pa.Table:
-        hits = hits.set_column(hits.column_names.index("anchors"), "anchors", hits["anchors"].fill_null(b""))
-        repeats = {name: gathered(hits[name].fill_null(b""), kind)[0] for name, kind in (("windows", np.uint64), ("owners", np.int64))}
-        return finder.cut(chunk, hits, repeats)
-
-    return (by_chunk_.cogroup(found.groupBy("chunk")).applyInArrow(cut, f"{columns}, n_words long, n_removed long")
-            .withColumn("text", F.col("text").cast("string")))
+    nothing = F.lit(b"")
+    found = (anchors.withColumns({"windows": nothing, "owners": nothing})
+             .unionByName(owned.withColumn("anchors", nothing)))
+    kinds = f"others {texts.schema['others'].dataType.simpleString()}, text binary, n_words long, n_removed long"
+    left = grouped.cogroup(found.groupBy("chunk")).applyInArrow(lambda chunk, hits: finder.cut(chunk, hits), kinds)
+    return left.select(*[F.col("text").cast("string") if column == "text" else F.col(f"others.`{column}`")
+                         for column in documents.columns if column != name], F.struct("n_words", "n_removed").alias(name))

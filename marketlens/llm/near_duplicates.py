@@ -138,7 +138,7 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) ->
     own = F.pmod(F.xxhash64("class"), F.col("blocks")).cast("int")
     pairs = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     members = (documents.select(F.col("doc_id").alias("text_id"), text_class().alias("text_class"), text.alias("text"))
-               .join(placed, (F.col("text_class") == F.col("class")) & F.col("text_id").eqNullSafe(F.col("doc_id")))
+               .join(placed.hint("shuffle_hash"), (F.col("text_class") == F.col("class")) & F.col("text_id").eqNullSafe(F.col("doc_id")))
                .select("class", "group", own.alias("own"), pairs.alias("other"), "text")
                .withColumn("pair", F.xxhash64("group", F.least("own", "other"), F.greatest("own", "other")))
                .select("class", "pair", "own", "text", F.pmod("pair", F.lit(shards)).alias("shard")))

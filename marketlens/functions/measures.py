@@ -12,8 +12,6 @@ from pyspark.sql import functions as F
 SECONDS_PER_DAY = 86_400
 #: Kilometres per degree of latitude, as in the equirectangular distance.
 KM_PER_DEGREE = 111.32
-#: Exact decimal type for counts and sums taking part in ratios.
-EXACT = "decimal(38,0)"
 
 
 def _col(c) -> Column:
@@ -30,15 +28,27 @@ def round_half_up(c, scale: int = 2) -> Column:
     return F.round(_col(c), scale).cast("double")
 
 
+def ratio(num, den, scale: int = 2) -> Column:
+    """num ÷ den, half up to ``scale`` decimals; null when den is 0 or null.
+
+    The quotient is never cut before it is rounded: half up is the whole-number
+    division (2 · num · 10^scale + den) ÷ (2 · den) on magnitudes.
+    """
+    num, den = _col(num).cast("decimal(30,2)"), F.nullif(_col(den).cast("decimal(30,2)"), F.lit(0))
+    steps = (F.abs(num) * F.lit(2 * 10**scale).cast("decimal(7,0)") + F.abs(den)).cast("decimal(38,2)")
+    whole = F.call_function("div", steps, (F.abs(den) * F.lit(2)).cast("decimal(38,2)"))
+    return F.signum(num.cast("double")) * F.signum(den.cast("double")) * whole.cast("double") / F.lit(float(10**scale))
+
+
 def pct(part, whole, scale: int = 2) -> Column:
     """100 × part ÷ whole, half up to ``scale`` decimals; null when whole is 0 or null."""
-    ratio = F.try_divide(_col(part).cast("decimal(38,6)") * F.lit(100), _col(whole).cast("decimal(38,6)"))
-    return F.round(ratio, scale).cast("double")
+    return ratio(_col(part).cast("decimal(28,2)") * F.lit(100), whole, scale)
 
 
-def ratio(num, den, scale: int = 2) -> Column:
-    """num ÷ den as exact decimals, half up to ``scale``; null when den is 0 or null."""
-    return F.round(F.try_divide(_col(num).cast("decimal(38,6)"), _col(den).cast(EXACT)), scale).cast("double")
+def mean(c, scale: int = 2) -> Column:
+    """Aggregate: mean of whole numbers or money, half up to ``scale`` decimals."""
+    c = _col(c).cast("decimal(18,2)")
+    return ratio(F.sum(c), F.count(c), scale)
 
 
 def seconds_of_day(ts) -> Column:
@@ -62,9 +72,7 @@ def days_between(start, end) -> Column:
 def mean_days(seconds_col) -> Column:
     """Aggregate: mean of whole seconds expressed in days, exact, half up to 2 dp."""
     s = _col(seconds_col)
-    total = F.sum(s.cast(EXACT))
-    n = F.count(s)
-    return F.round(F.try_divide(total.cast("decimal(38,6)"), (n * SECONDS_PER_DAY).cast(EXACT)), 2).cast("double")
+    return ratio(F.sum(s), F.count(s) * SECONDS_PER_DAY)
 
 
 def month_label(ts) -> Column:

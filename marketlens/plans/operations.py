@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from marketlens.functions.cleaning import parse_count
 from marketlens.functions.measures import (
-    days_between, mean_days, month_index, pct, round_half_up, seconds_between,
+    days_between, mean, mean_days, month_index, pct, ratio, round_half_up, seconds_between,
 )
 from marketlens.plans.customers import active
 from marketlens.plans.prepared import Prepared
@@ -54,7 +54,7 @@ def delay_impact(t: Prepared) -> DataFrame:
     out = rows.groupBy("band").agg(
         F.count(F.lit(1)).alias("reviews"),
         F.count("review_score").alias("scored"),
-        round_half_up(F.avg(F.col("review_score").cast("decimal(10,0)"))).alias("avg_score"),
+        mean("review_score").alias("avg_score"),
         F.count_if(F.col("review_score") <= 2).alias("_low"),
     )
     order = F.when(F.col("band") == "early", 0)
@@ -100,7 +100,7 @@ def approval_lag_by_payment_type(t: Prepared) -> DataFrame:
 def review_response_time(t: Prepared) -> DataFrame:
     """Per review score: reviews, answered ones, mean hours to answer and the
     number carrying a comment with a non-blank character."""
-    r = t.reviews.withColumn("secs", seconds_between("review_creation_date", "review_answer_timestamp"))
+    r = t.reviews_with_text.withColumn("secs", seconds_between("review_creation_date", "review_answer_timestamp"))
     out = r.groupBy("review_score").agg(
         F.count(F.lit(1)).alias("reviews"),
         F.count("review_answer_timestamp").alias("answered"),
@@ -177,13 +177,10 @@ def category_copurchase_pairs(t: Prepared, min_orders: int = 2) -> DataFrame:
            .withColumn("n_orders", value_of("orders").over(everything))
            .withColumn("multi", value_of("multi").over(everything))
            .where(is_pair & (F.col("v") >= min_orders)))
-    share = F.try_divide(F.col("v").cast("decimal(38,6)") * 100, F.col("multi").cast("decimal(38,0)"))
-    lift = F.try_divide(F.col("v").cast("decimal(38,6)") * F.col("n_orders"),
-                        (F.col("ca") * F.col("cb")).cast("decimal(38,0)"))
     return out.select(F.col("a").alias("category_a"), F.col("b").alias("category_b"),
                       F.col("v").cast("long").alias("orders"),
-                      F.round(share, 4).cast("double").alias("share_pct"),
-                      F.round(lift, 4).cast("double").alias("lift")) \
+                      pct("v", "multi", 4).alias("share_pct"),
+                      ratio(F.col("v") * F.col("n_orders"), F.col("ca") * F.col("cb"), 4).alias("lift")) \
         .orderBy(F.desc("orders"), "category_a", "category_b")
 
 
@@ -220,7 +217,7 @@ def payment_mix(t: Prepared) -> DataFrame:
         F.count(F.lit(1)).alias("payments"),
         F.countDistinct("order_id").alias("orders"),
         F.sum("payment_value").cast("decimal(38,2)").alias("total_value"),
-        round_half_up(F.avg(F.col("payment_installments").cast("decimal(20,0)"))).alias("avg_installments"),
+        mean("payment_installments").alias("avg_installments"),
     )
     everything = F.sum("total_value").over(Window.partitionBy())  # one row per type
     return counts.select("payment_type", "payments", "orders", "total_value", "avg_installments",
@@ -309,7 +306,7 @@ def category_delivery_delay(t: Prepared) -> DataFrame:
     out = rows.groupBy("category").agg(
         F.count(F.lit(1)).alias("delivered_orders"),
         F.count("delay").alias("judged_orders"),
-        F.round(F.avg(F.col("delay").cast("decimal(20,0)")), 2).cast("double").alias("avg_days_vs_estimate"),
+        mean("delay").alias("avg_days_vs_estimate"),
         F.count_if(F.col("delay") > 0).alias("late_orders"),
     )
     return out.withColumn("late_pct", pct("late_orders", "judged_orders")).orderBy(
@@ -349,7 +346,7 @@ def installment_value_bands(t: Prepared) -> DataFrame:
         F.count(F.lit(1)).alias("payments"),
         F.countDistinct("order_id").alias("orders"),
         F.sum("payment_value").cast("decimal(38,2)").alias("total_value"),
-        round_half_up(F.avg("payment_value")).alias("avg_payment_value"),
+        mean("payment_value").alias("avg_payment_value"),
     )
     return out.orderBy(F.asc_nulls_last("payment_type"), F.asc_nulls_last("_lo")).drop("_lo")
 
@@ -419,9 +416,9 @@ def monthly_delivery_promise(t: Prepared) -> DataFrame:
         days_between(delivered, estimated).alias("slack"))
     out = rows.groupBy("month").agg(
         F.count(F.lit(1)).alias("orders"),
-        F.round(F.avg(F.col("promised").cast("decimal(20,0)")), 2).cast("double").alias("avg_promised_days"),
+        mean("promised").alias("avg_promised_days"),
         mean_days("secs").alias("avg_actual_days"),
-        F.round(F.avg(F.col("slack").cast("decimal(20,0)")), 2).cast("double").alias("avg_slack_days"),
+        mean("slack").alias("avg_slack_days"),
         F.count_if(F.col("slack") < 0).alias("late_orders"),
     )
     return out.withColumn("late_pct", pct("late_orders", "orders")).orderBy("month")

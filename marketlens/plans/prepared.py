@@ -29,13 +29,18 @@ from pyspark.sql import functions as F
 
 from marketlens.functions.cleaning import clean_status, strict_timestamp
 from marketlens.functions.measures import gross
-from marketlens.operators.dedup import drop_copies, highest_first, keep_first, latest_first, lowest_first
+from marketlens.operators.dedup import highest_first, keep_first, latest_first, lowest_first
 from marketlens.sources.raw import ORDER_TIME_COLUMNS, RawTables, read_raw_tables
 
 
 def orders_table(shop_orders: DataFrame) -> DataFrame:
-    """One row per order with clean status and valid-or-null times."""
-    return drop_copies(shop_orders).select(
+    """One row per order with clean status and valid-or-null times.
+
+    Rows of an order are copies of each other, so any of them will do. Grouping by
+    the key alone lets Catalyst leave out columns that a report does not use, and
+    lays the orders out for joins on ``order_id``.
+    """
+    return shop_orders.dropDuplicates(["order_id"]).select(
         "order_id", "customer_id",
         clean_status("order_status").alias("order_status"),
         *[strict_timestamp(c).alias(c) for c in ORDER_TIME_COLUMNS],
@@ -44,7 +49,8 @@ def orders_table(shop_orders: DataFrame) -> DataFrame:
 
 def items_table(order_items: DataFrame) -> DataFrame:
     """One row per (order_id, order_item_id) with its gross."""
-    return drop_copies(order_items).withColumn("gross", gross())
+    return (order_items.repartition("order_id").dropDuplicates(["order_id", "order_item_id"])
+            .withColumn("gross", gross()))
 
 
 def customers_table(customers: DataFrame) -> DataFrame:
@@ -123,6 +129,11 @@ class Prepared:
 
     @cached_property
     def reviews(self) -> DataFrame:
+        """Reviews without their texts, which would otherwise be sorted with every score."""
+        return reviews_table(self.raw.order_reviews.drop("review_comment_title", "review_comment_message"))
+
+    @cached_property
+    def reviews_with_text(self) -> DataFrame:
         return reviews_table(self.raw.order_reviews)
 
     @property

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions.measures import (
-    equirectangular_km, mean_days, month_index, month_label, pct, quarter_label, ratio, round_half_up,
+    equirectangular_km, mean, mean_days, month_index, month_label, pct, quarter_label, ratio, round_half_up,
     seconds_between, year_month,
 )
 from marketlens.operators.topk import top_k, top_k_per_group
@@ -78,7 +78,7 @@ def seller_category_kpis(t: Prepared) -> DataFrame:
                        F.col("product_category_name_english").alias("category")).agg(
         F.count(F.lit(1)).alias("total_sales_volume"),
         F.floor(F.sum("price")).cast("long").alias("total_sales"),
-        round_half_up(F.avg(F.col("review_score").cast("decimal(10,0)"))).alias("avg_review_score"),
+        mean("review_score").alias("avg_review_score"),
         F.count("review_id").alias("total_reviews"),
         F.count(F.lit(1)).alias("total_orders"),
         F.count_if(F.col("order_status") == CANCELED).alias("canceled_orders"),
@@ -155,13 +155,11 @@ def seasonality(t: Prepared) -> DataFrame:
         F.sum("gross").alias("total")).where(F.col("total").isNotNull())
     per_month = months.groupBy("month").agg(F.count(F.lit(1)).alias("years"), F.sum("total").alias("s"))
     everything = Window.partitionBy()  # at most twelve rows
-    overall = F.try_divide(F.sum("s").over(everything).cast("decimal(38,6)"),
-                           F.sum("years").over(everything).cast("decimal(38,0)"))
-    mean = F.try_divide(F.col("s").cast("decimal(38,6)"), F.col("years").cast("decimal(38,0)"))
+    all_gross, all_years = F.sum("s").over(everything), F.sum("years").over(everything)
     return per_month.select(
         F.col("month").cast("int"), "years",
-        round_half_up(mean).alias("mean_month_gross"),
-        F.round(F.try_divide(mean, overall), 4).cast("double").alias("seasonal_index"),
+        ratio("s", "years").alias("mean_month_gross"),
+        ratio(F.col("s") * all_years, F.col("years") * all_gross, 4).alias("seasonal_index"),
     ).orderBy("month")
 
 
@@ -216,17 +214,16 @@ def freight_behaviour(t: Prepared, edges: tuple[float, ...] = (0.10, 0.25, 0.50)
         F.sum(F.when(both, F.col("price"))).alias("p"),
         F.sum(F.when(both, F.col("freight_value"))).alias("f"),
     ).where(F.col("p").isNotNull() & (F.col("p") != 0))
-    r = F.col("f").cast("decimal(38,10)") / F.col("p").cast("decimal(38,10)")
     bounds = [0.0, *edges]
     band = F.lit(_edge_label(bounds[-1]))
     for lo, hi in reversed(list(zip(bounds, bounds[1:]))):
-        band = F.when(r < F.lit(str(hi)).cast("decimal(20,10)"), F.lit(_edge_label(lo))).otherwise(band)
+        band = F.when(F.col("f") < F.col("p") * F.lit(str(hi)).cast("decimal(10,6)"), F.lit(_edge_label(lo))).otherwise(band)
     rows = per_order.withColumn("band", band).join(t.orders.select("order_id", "order_status"), "order_id",
                                                    "left")
     out = rows.groupBy("band").agg(
         F.count(F.lit(1)).alias("orders"),
         ratio(F.sum("n_items"), F.count(F.lit(1))).alias("avg_items"),
-        round_half_up(F.avg("order_gross")).alias("avg_order_gross"),
+        mean("order_gross").alias("avg_order_gross"),
         pct(F.count_if(F.col("order_status") == CANCELED), F.count(F.lit(1))).alias("cancellation_rate_pct"),
     )
     return out.orderBy(F.col("band").cast("double"))
@@ -267,8 +264,7 @@ def seller_revenue_concentration(t: Prepared) -> DataFrame:
                           running_col="_cum", total_col="_total")
     return ranked.select(
         "seller_id", F.col("rank").cast("long"), "revenue",
-        F.round(F.try_divide(F.col("_cum").cast("decimal(38,6)") * 100, F.col("_total")), 4).cast("double")
-        .alias("cumulative_share_pct"),
+        pct("_cum", "_total", 4).alias("cumulative_share_pct"),
     ).orderBy("rank")
 
 
@@ -317,8 +313,8 @@ def freight_by_weight_band(t: Prepared) -> DataFrame:
     both = F.col("price").isNotNull() & F.col("freight_value").isNotNull()
     out = rows.groupBy("band").agg(
         F.count(F.lit(1)).alias("items"),
-        round_half_up(F.avg("freight_value")).alias("avg_freight"),
-        round_half_up(F.avg("price")).alias("avg_price"),
+        mean("freight_value").alias("avg_freight"),
+        mean("price").alias("avg_price"),
         pct(F.sum(F.when(both, F.col("freight_value"))), F.sum(F.when(both, F.col("price"))))
         .alias("freight_to_price_pct"),
     )

@@ -41,7 +41,7 @@ def committed(spark: SparkSession, root: str, name: str, run_id: str) -> Publish
     """The committed output of ``name`` for ``run_id``, if any."""
     marker = f"{_run_dir(root, name, run_id)}/_COMMITTED"
     try:
-        row = spark.read.parquet(marker).first()
+        row = spark.read.parquet(marker).orderBy("path").first()
     except AnalysisException:
         return None
     if row is None:
@@ -62,7 +62,8 @@ def publish(df: DataFrame, root: str, name: str, run_id: str, partition_by: list
     writer.parquet(path)
     n_rows = spark.read.parquet(path).count()
     marker = spark.createDataFrame([(path, n_rows)], "path string, n_rows long")
-    marker.coalesce(1).write.mode("errorifexists").parquet(f"{_run_dir(root, name, run_id)}/_COMMITTED")
+    # a run stopped while it wrote its marker leaves a folder without rows: add to it
+    marker.coalesce(1).write.mode("append").parquet(f"{_run_dir(root, name, run_id)}/_COMMITTED")
     return Published(name, path, n_rows, False)
 
 

@@ -26,12 +26,15 @@ from marketlens.sources.publish import publish
 from marketlens.sources.raw import RAW_SCHEMAS
 
 
-def read_stream(spark: SparkSession, folder: str, table: str, files_per_batch: int = 1) -> DataFrame:
-    """Rows of ``table`` appended to ``folder`` as ``<table>.parquet`` files or
-    files inside ``<table>.parquet`` folders, with the declared raw schema."""
-    return (spark.readStream.schema(RAW_SCHEMAS[table])
-            .option("pathGlobFilter", f"{table}*.parquet").option("recursiveFileLookup", "true")
-            .option("maxFilesPerTrigger", files_per_batch).parquet(folder))
+def read_stream(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:
+    """Rows of ``table`` appended to ``folder`` as ``<table>*.parquet`` files or
+    as files of any name inside ``<table>*.parquet`` folders, with the declared raw
+    schema. ``files_per_batch`` bounds a micro-batch; without it, each takes
+    everything that has arrived."""
+    stream = spark.readStream.schema(RAW_SCHEMAS[table])
+    if files_per_batch:
+        stream = stream.option("maxFilesPerTrigger", files_per_batch)
+    return stream.parquet(f"{folder}/{table}*.parquet")
 
 
 def _committed_batches(spark: SparkSession, root: str, name: str) -> DataFrame | None:

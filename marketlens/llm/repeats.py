@@ -61,7 +61,7 @@ def by_shard(chunk: int, hashes: np.ndarray, shards: int, columns: dict[str, np.
     """One row for each shard that sorted hashes fall in, with its part of each column as bytes."""
     places = shard_of(hashes, shards).astype(np.int64)
     starts = runs_of(places)
-    ends = np.append(starts[1:], len(places))
+    ends = np.append(starts, len(places))[1:]
     parts = {name: pa.array([values[a:b].tobytes() for a, b in zip(starts, ends, strict=True)], pa.binary())
              for name, values in columns.items()}
     return pa.table({"shard": pa.array(places[starts], pa.int64()), "chunk": pa.array([chunk] * len(starts), pa.int64()), **parts})
@@ -78,7 +78,7 @@ def by_chunk(shard: pa.Table, rows: np.ndarray, columns: dict[str, np.ndarray])
     order = np.argsort(rows, kind="stable")
     rows = rows[order]
     starts = runs_of(rows)
-    ends = np.append(starts[1:], len(rows))
+    ends = np.append(starts, len(rows))[1:]
     parts = {name: pa.array([values[order[a:b]].tobytes() for a, b in zip(starts, ends, strict=True)], pa.binary())
              for name, values in columns.items()}
     return pa.table({"chunk": shard["chunk"].take(pa.array(rows[starts])).combine_chunks(), **parts})

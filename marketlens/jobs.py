@@ -9,9 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlens.plans import customers, operations, prepared, quality, sales
+from marketlens.plans import accounts, customers, operations, prepared, quality, sales
 from marketlens.plans.prepared import Prepared
-from marketlens.sources.raw import read_raw_tables
+from marketlens.sources.raw import read_raw_tables, table_path
 
 
 def _t(spark: SparkSession, base_dir: str) -> Prepared:
@@ -282,7 +282,14 @@ def order_timeline_anomalies(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def geolocation_outliers(spark: SparkSession, base_dir: str) -> DataFrame:
-    return quality.geolocation_outliers(read_raw_tables(spark, base_dir))
+    """Write the samples outside the country to a quarantine folder and return them."""
+    from marketlens.session import work_dir
+    from marketlens.sources.loading import default_run_id
+    from marketlens.sources.publish import publish, read_published
+
+    outliers = quality.geolocation_outliers(read_raw_tables(spark, base_dir))
+    run_id = default_run_id(spark, base_dir, ("geolocation",))
+    return read_published(spark, publish(outliers, work_dir(spark, "quarantine"), "geolocation", run_id))
 
 
 def column_profile(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -389,6 +396,25 @@ def refresh_reports(spark: SparkSession, base_dir: str) -> DataFrame:
     return refresh(spark, base_dir, work_dir(spark, "refresh"))
 
 
+# Names, refunds and statements -----------------------------------------------
+
+def _other(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
+    """A table that comes from another system than the nine raw ones."""
+    return spark.read.parquet(table_path(base_dir, name))
+
+
+def display_names(spark: SparkSession, base_dir: str) -> DataFrame:
+    return accounts.display_names(_t(spark, base_dir), _other(spark, base_dir, "names"))
+
+
+def refund_rates(spark: SparkSession, base_dir: str) -> DataFrame:
+    return accounts.refund_rates(_t(spark, base_dir), _other(spark, base_dir, "refunds"))
+
+
+def seller_statements(spark: SparkSession, base_dir: str) -> DataFrame:
+    return accounts.seller_statements(_t(spark, base_dir), _other(spark, base_dir, "refunds"), _other(spark, base_dir, "names"))
+
+
 # Approximate reports ---------------------------------------------------------
 
 def approx_buyers_by_state(spark: SparkSession, base_dir: str) -> DataFrame:

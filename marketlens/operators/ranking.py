@@ -1,103 +1,55 @@
-"""Global order statistics without a single-partition window.
+"""Global positions and running sums without a single-partition window.
 
-Rows are cut into range buckets whose boundaries come from a bounded sample
-of the sort key and are frozen as literals.  Per-bucket row counts and sums
-(one small row per bucket) give each bucket's offsets; a window inside each
-bucket then yields exact global positions and running sums.
+Rows are laid out in ranges of the wanted order and written with the number of
+their range. Counts and sums for each range, one small row apiece, say what lies
+before it; a window inside the range does the rest. Tables of every size take
+this one path, and nothing about the rows reaches the driver.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Rows per range bucket; one bucket is sorted by one task.
-ROWS_PER_BUCKET = 2_000_000
-#: Sampled keys per bucket when picking boundaries.
-SAMPLES_PER_BUCKET = 200
-
-
-def sort_key(measure: str, descending: bool, id_col: str) -> Column:
-    """A struct of non-null fields whose ascending order is: measure nulls
-    first, the measure in the wanted direction, then id nulls first, then id."""
-    m = F.col(measure)
-    signed = -m if descending else m
-    return F.struct(
-        m.isNotNull().cast("int").alias("a"),
-        F.coalesce(signed, F.lit(0)).alias("b"),
-        F.col(id_col).isNotNull().cast("int").alias("c"),
-        F.coalesce(F.col(id_col), F.lit("")).alias("d"),
-    )
-
-
-def bucket_expr(key: Column, bounds: list[Column], lo: int, hi: int) -> Column:
-    """Index of the bucket holding ``key``: a balanced tree of comparisons,
-    log2(#buckets) per row."""
-    if hi - lo <= 1:
-        return F.lit(lo)
-    mid = (lo + hi) // 2
-    return F.when(key < bounds[mid - 1], bucket_expr(key, bounds, lo, mid)).otherwise(
-        bucket_expr(key, bounds, mid, hi))
-
-
-def range_buckets(df: DataFrame, key: Column, n_rows: int, rows_per_bucket: int = ROWS_PER_BUCKET) -> Column:
-    """A bucket-index expression splitting ``key`` into ranges of about
-    ``rows_per_bucket`` rows; boundaries are sampled once and frozen."""
-    n_buckets = max(1, -(-n_rows // rows_per_bucket))
-    if n_buckets == 1:
-        return F.lit(0)
-    keyed = df.select(key.alias("_key"))
-    fraction = min(1.0, SAMPLES_PER_BUCKET * n_buckets / n_rows)
-    sample = sorted(tuple(r["_key"]) for r in keyed.sample(fraction, seed=17).collect())
-    picks = [sample[(i * len(sample)) // n_buckets] for i in range(1, n_buckets)]
-    key_type = keyed.schema["_key"].dataType
-    bounds = [F.struct(*[F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(p, key_type.fields)])
-              for p in picks]
-    return bucket_expr(key, bounds, 0, n_buckets)
-
-
-def bucket_offsets(df: DataFrame, bucket: Column, value: Column | None = None):
-    """Rows (and the sum of ``value``) before each bucket, from one small
-    aggregate collected to the driver: one row per bucket."""
-    cols = [bucket.alias("_b")] + ([value.alias("_v")] if value is not None else [])
-    aggs = [F.count(F.lit(1)).alias("n")] + ([F.sum("_v").alias("s")] if value is not None else [])
-    stats = {r["_b"]: r for r in df.select(*cols).groupBy("_b").agg(*aggs).collect()}
-    n_buckets = (max(stats) + 1) if stats else 1
-    counts, sums, n_run, s_run = [], [], 0, 0
-    for b in range(n_buckets):
-        counts.append(n_run)
-        sums.append(s_run)
-        row = stats.get(b)
-        if row is not None:
-            n_run += row["n"]
-            if value is not None and row["s"] is not None:
-                s_run += row["s"]
-    return counts, sums, n_run, s_run
+from marketlens.session import materialize
+
+
+def add_positions(df: DataFrame, order: Sequence[Column], position: str, total: str,
+                  value: str | None = None, running: str | None = None, value_total: str | None = None,
+                  ranges: int | None = None) -> DataFrame:
+    """Number the rows from 1 in ``order`` and add their count as ``total``.
+
+    With ``value``, also add its running sum up to each row and its grand total,
+    nulls counting as 0. ``order`` should end in an id: rows that tie in all of it
+    share a range. ``ranges`` fixes the number of ranges, else Spark chooses it.
+    """
+    laid = df.repartitionByRange(*([ranges] if ranges else []), *order)
+    laid = materialize(laid.withColumn("_range", F.spark_partition_id()), "ranges")
+    amount = F.coalesce(F.col(value), F.lit(0)) if value else F.lit(0)
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    everything = Window.partitionBy()
+    offsets = (laid.groupBy("_range").agg(F.count(F.lit(1)).alias("_rows"), F.sum(amount).alias("_amount"))
+               .select("_range", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_rows_before"),
+                       F.coalesce(F.sum("_amount").over(before), F.lit(0)).alias("_amount_before"),
+                       F.sum("_rows").over(everything).alias(total),
+                       F.sum("_amount").over(everything).alias("_amount_total")))
+    inside = Window.partitionBy("_range").orderBy(*order)
+    so_far = inside.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    added = [(F.row_number().over(inside) + F.col("_rows_before")).alias(position), F.col(total)]
+    if value:
+        added += [(F.sum(amount).over(so_far) + F.col("_amount_before")).alias(running),
+                  F.col("_amount_total").alias(value_total)]
+    return laid.join(offsets, "_range").select(*df.columns, *added)
 
 
 def running_rank(df: DataFrame, measure: str, id_col: str, rank_col: str = "rank",
                  running_col: str = "running", total_col: str = "total",
-                 descending: bool = True, rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
+                 descending: bool = True, ranges: int | None = None) -> DataFrame:
     """Rank rows by ``measure`` (descending by default, nulls last), then ``id_col``
     ascending, 1 upwards without gaps, and add the running sum of ``measure``
     over rows ranked at or above each row plus the grand total."""
-    from marketlens.session import materialize
-
-    base = materialize(df, "ranks")
-    n_rows = base.count()
-    m = F.col(measure)
-    key = F.struct(m.isNull().cast("int").alias("a"), F.coalesce(-m if descending else m, F.lit(0)).alias("b"),
-                   F.col(id_col).isNotNull().cast("int").alias("c"),
-                   F.coalesce(F.col(id_col), F.lit("")).alias("d"))
-    bucket = range_buckets(base, key, n_rows, rows_per_bucket)
-    counts, sums, _, total = bucket_offsets(base, bucket, m)
-    value_type = base.schema[measure].dataType
-    n_off = F.element_at(F.array(*[F.lit(c).cast("long") for c in counts]), F.col("_bucket") + 1)
-    s_off = F.element_at(F.array(*[F.lit(s).cast(value_type) for s in sums]), F.col("_bucket") + 1)
-    w = Window.partitionBy("_bucket").orderBy("_key")
-    running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    out = (base.withColumn("_key", key).withColumn("_bucket", bucket)
-           .withColumn(rank_col, F.row_number().over(w) + n_off)
-           .withColumn(running_col, F.coalesce(F.sum(m).over(running), F.lit(0).cast(value_type)) + s_off)
-           .withColumn(total_col, F.lit(total).cast(value_type)))
-    return out.drop("_key", "_bucket")
+    first = F.desc_nulls_last(measure) if descending else F.asc_nulls_last(measure)
+    return add_positions(df, [first, F.asc_nulls_first(id_col)], rank_col, "_n_rows", measure,
+                         running_col, total_col, ranges).drop("_n_rows")

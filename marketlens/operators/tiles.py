@@ -1,22 +1,19 @@
 """Exact ``ntile`` over a whole table without a single-partition window.
 
 An unpartitioned ``ntile(n).over(Window.orderBy(...))`` moves every row into
-one task.  Here each ordering is cut into range buckets (see
-:mod:`marketlens.operators.ranking`); a ``row_number`` inside each bucket plus
-the bucket's row offset gives the exact global position, and the tile follows
-from the position and the row count with the sizes ``ntile`` uses: tiles
-differ by at most one row, larger tiles first.
+one task. Here the tile follows from a row's global position (see
+:mod:`marketlens.operators.ranking`) and the row count, with the sizes that
+``ntile`` uses: tiles differ by at most one row, larger tiles first.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.operators.ranking import ROWS_PER_BUCKET, bucket_offsets, range_buckets, sort_key
-from marketlens.session import materialize
+from marketlens.operators.ranking import add_positions
 
 
 @dataclass(frozen=True)
@@ -28,35 +25,24 @@ class TileSpec:
     descending: bool = False
 
 
-def tile_from_position(position: Column, n_rows: int, n_tiles: int) -> Column:
+def tile_from_position(position: Column, n_rows: Column, n_tiles: int) -> Column:
     """The ``ntile`` of 1-based ``position`` among ``n_rows`` rows."""
-    q, m = divmod(n_rows, n_tiles)
-    big = m * (q + 1)
-    return F.when(position <= big, F.floor((position - 1) / (q + 1)) + 1).otherwise(
-        F.floor((position - 1 - big) / max(q, 1)) + m + 1).cast("int")
+    small, larger_tiles = F.floor(n_rows / n_tiles), n_rows % n_tiles
+    in_larger = larger_tiles * (small + 1)
+    return F.when(position <= in_larger, F.floor((position - 1) / (small + 1)) + 1).otherwise(
+        F.floor((position - 1 - in_larger) / F.greatest(small, F.lit(1))) + larger_tiles + 1).cast("int")
 
 
 def add_tiles(df: DataFrame, specs: list[TileSpec], id_col: str, n_tiles: int = 5,
-              rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
+              ranges: int | None = None) -> DataFrame:
     """Add one ``n_tiles``-quantile tile column per spec.
 
     Each ordering puts null measures first and breaks ties by ``id_col``
-    ascending, nulls first.  The input is written once to the shared folder,
-    since it is read several times.
+    ascending, nulls first.
     """
-    base = materialize(df, "tiles")
-    n_rows = base.count()
-    plans = []
     for spec in specs:
-        key = sort_key(spec.measure, spec.descending, id_col)
-        bucket = range_buckets(base, key, n_rows, rows_per_bucket)
-        offsets = bucket_offsets(base, bucket)[0] if n_rows > rows_per_bucket else [0]
-        plans.append((key, bucket, offsets))
-    out = base
-    for spec, (key, bucket, offsets) in zip(specs, plans):
-        out = out.withColumn("_key", key).withColumn("_bucket", bucket)
-        position = F.row_number().over(Window.partitionBy("_bucket").orderBy("_key"))
-        offset = F.element_at(F.array(*[F.lit(o).cast("long") for o in offsets]), F.col("_bucket") + 1)
-        out = out.withColumn(spec.output, tile_from_position(position + offset, n_rows, n_tiles))
-        out = out.drop("_key", "_bucket")
-    return out
+        first = F.desc_nulls_first(spec.measure) if spec.descending else F.asc_nulls_first(spec.measure)
+        placed = add_positions(df, [first, F.asc_nulls_first(id_col)], "_position", "_n_rows", ranges=ranges)
+        tile = tile_from_position(F.col("_position"), F.col("_n_rows"), n_tiles)
+        df = placed.withColumn(spec.output, tile).drop("_position", "_n_rows")
+    return df

@@ -23,11 +23,11 @@ def people(spark, n, seed):
     return spark.createDataFrame(rows, "id string, recency long, frequency long, monetary double")
 
 
-@pytest.mark.parametrize("n,per_bucket", [(1, 10), (3, 10), (7, 10), (60, 7), (257, 20)])
-def test_tiles_equal_ntile(spark, n, per_bucket):
+@pytest.mark.parametrize("n,ranges", [(1, None), (3, 5), (7, None), (60, 9), (257, 13), (257, None)])
+def test_tiles_equal_ntile(spark, n, ranges):
     df = people(spark, n, seed=n)
     specs = [TileSpec("r", "recency"), TileSpec("f", "frequency", True), TileSpec("m", "monetary", True)]
-    got = {r["id"]: (r["r"], r["f"], r["m"]) for r in add_tiles(df, specs, "id", rows_per_bucket=per_bucket).collect()}
+    got = {r["id"]: (r["r"], r["f"], r["m"]) for r in add_tiles(df, specs, "id", ranges=ranges).collect()}
     def brute(col, desc):
         order = F.col(col).desc_nulls_first() if desc else F.col(col).asc_nulls_first()
         return F.ntile(5).over(Window.orderBy(order, F.col("id").asc_nulls_first()))
@@ -37,13 +37,13 @@ def test_tiles_equal_ntile(spark, n, per_bucket):
     assert got == want
 
 
-@pytest.mark.parametrize("per_bucket", [3, 1000])
-def test_running_rank_matches_window(spark, per_bucket):
+@pytest.mark.parametrize("ranges", [1, 13, None])
+def test_running_rank_matches_window(spark, ranges):
     rnd = random.Random(5)
     rows = [(f"s{i:03d}", rnd.choice([None, 1, 5, 5, 7, 100])) for i in range(40)]
     df = spark.createDataFrame(rows, "seller_id string, revenue long")
     got = {r["seller_id"]: (r["rank"], r["running"], r["total"]) for r in
-           running_rank(df, "revenue", "seller_id", rows_per_bucket=per_bucket).collect()}
+           running_rank(df, "revenue", "seller_id", ranges=ranges).collect()}
     w = Window.orderBy(F.col("revenue").desc_nulls_last(), "seller_id")
     want = {r["seller_id"]: (r["rank"], r["running"], r["total"]) for r in df.select(
         "seller_id", F.row_number().over(w).alias("rank"),

@@ -52,7 +52,7 @@ def _close(a, b, digit=1e-9):
 def duck(request, data_dir):
     con = duckdb.connect()
     base = os.path.join(data_dir, request.param)
-    for name in TABLE_NAMES:
+    for name in (*TABLE_NAMES, "names", "refunds"):
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{base}/{name}.parquet')")
     return con, base
 

@@ -73,3 +73,24 @@ def test_reports_read_only_the_columns_they_use(spark, data_dir):
     sales, delays = scans(jobs.monthly_sales(spark, base)), scans(jobs.delay_vs_review(spark, base))
     assert "price" in sales and not any(c in sales for c in ("product_id", "seller_id", "customer_id", "order_approved_at"))
     assert "review_score" in delays and "review_comment" not in delays
+
+
+def test_report_views_outlive_a_rewrite_of_the_raw_tables(spark, data_dir):
+    source, copy = os.path.join(data_dir, "sf0.001"), folder("raw")
+    for table, kinds in RAW_SCHEMAS.items():
+        spark.read.schema(kinds).parquet(f"{source}/{table}.parquet").write.parquet(f"{copy}/{table}.parquet")
+    counts = {r["view_name"]: r["n_rows"] for r in jobs.publish_report_views(spark, copy).collect()}
+    before = {view: sorted(map(str, spark.table(view).collect())) for view in counts}
+    for table, kinds in RAW_SCHEMAS.items():
+        spark.createDataFrame([], kinds).write.mode("overwrite").parquet(f"{copy}/{table}.parquet")
+    assert len(counts) == 8 and {view: len(rows) for view, rows in before.items()} == counts
+    assert {view: sorted(map(str, spark.table(view).collect())) for view in counts} == before
+
+
+def test_coordinates_outside_the_country_are_quarantined(spark, data_dir):
+    base = os.path.join(data_dir, "sf0.01")
+    found = jobs.geolocation_outliers(spark, base)
+    raw = spark.read.parquet(f"{base}/geolocation.parquet")
+    inside = "geolocation_lat BETWEEN -36 AND 6 AND geolocation_lng BETWEEN -76 AND -32"
+    assert found.inputFiles() and "quarantine" in found.inputFiles()[0]
+    assert found.count() == raw.count() - raw.where(inside).count() > 0

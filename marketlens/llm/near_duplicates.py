@@ -157,11 +157,13 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) ->
 
     found = connected(members.groupBy("shard").applyInArrow(confirm, "a binary, b binary"))
     roots = found.union(found.select("b", "b").distinct()).toDF("class", "root").join(classes.select("class", "doc_id"), "class")
-    lowest = roots.groupBy("root").agg(F.min("doc_id").alias("component_id"))
-    lowest = roots.join(lowest, "root").select("class", F.col("root").alias("component"), "component_id")
-    firsts = classes.select("class", F.col("doc_id").alias("class_id"))
-    return (marked.drop("bands").join(firsts, "class", "left").join(lowest, "class", "left")
-            .select("doc_id", "n_shingles", F.coalesce("component_id", "class_id", "doc_id").alias("component_id"),
+    # Written first, names come to the join by a shuffle of their own, and Spark can split a text with very many copies.
+    lowest = materialize(roots.groupBy("root").agg(F.min("doc_id").alias("component_id")), "component_ids")
+    linked = roots.join(lowest, "root").select("class", "root", "component_id")
+    names = materialize(classes.select("class", "doc_id").join(linked, "class", "left").select(
+        "class", F.coalesce("component_id", "doc_id").alias("component_id"), F.coalesce("root", "class").alias("component")), "class_names")
+    return (marked.drop("bands").join(names, "class", "left")
+            .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"),
                     "class", F.coalesce("component", "class").alias("component")))
 
 
@@ -172,8 +174,9 @@ def keep_one_of_each(documents: DataFrame, width: int = 5, percent: int = 80) ->
     duplicates of nothing else. Only the ids of rows to drop are joined to the texts.
     """
     found = materialize(near_duplicates(documents, width, percent), "near_duplicates")
-    rank = F.struct(F.col("doc_id").isNull(), "doc_id", "class")
-    first = found.where("n_shingles > 0").groupBy("component").agg(F.min(rank).alias("first"))
+    rank = F.struct(F.col("doc_id").isNull().alias("unknown"), "doc_id", "class")
+    first = materialize(found.where("n_shingles > 0").groupBy("component").agg(F.min(rank).alias("first"), F.count("*").alias("rows"))
+                        .where("rows > 1").drop("rows"), "first_rows")
     late = found.where("n_shingles > 0").join(first, "component").where(rank != F.col("first"))
     twice = found.groupBy("doc_id", "class").count().where("count > 1")
     late, twice = (rows.select(F.col("doc_id").alias("other_id"), F.col("class").alias("other_class")).distinct()

@@ -112,8 +112,8 @@ class Prepared:
         self.raw = raw
 
     @classmethod
-    def read(cls, spark, base_dir: str, fmt: str = "parquet") -> "Prepared":
-        return cls(read_raw_tables(spark, base_dir, fmt))
+    def read(cls, spark, base_dir: str) -> "Prepared":
+        return cls(read_raw_tables(spark, base_dir))
 
     @cached_property
     def orders(self) -> DataFrame:

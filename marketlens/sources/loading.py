@@ -26,7 +26,9 @@ from marketlens.functions.cleaning import (
 )
 from marketlens.operators.dedup import highest_first, keep_first, latest_first, lowest_first
 from marketlens.sources.publish import Published, input_fingerprint, publish, read_published
-from marketlens.sources.raw import ORDER_TIME_COLUMNS, PRODUCT_COUNT_COLUMNS, TABLE_NAMES, read_raw, table_path
+from marketlens.sources.raw import (
+    CSV_FAULT, ORDER_TIME_COLUMNS, PRODUCT_COUNT_COLUMNS, TABLE_NAMES, read_raw, table_path,
+)
 
 #: Quarantine columns shared by all tables.
 REJECT_COLUMNS = ("table_name", "reason", "column_name", "record")
@@ -173,7 +175,11 @@ def load(table: str, raw: DataFrame) -> Loaded:
     rules = table_rules(table)
     out_cols = list(rules.clean)
     reason, column = _first_failure(rules.checks)
-    record = F.to_json(F.struct(*[F.col(c) for c in raw.columns]))
+    record = F.to_json(F.struct(*[F.col(c) for c in raw.columns if c != CSV_FAULT]))
+    if CSV_FAULT in raw.columns:
+        fault = F.col(CSV_FAULT)
+        column = F.when(fault.isNull(), column).otherwise(fault["column_name"])
+        reason, record = F.coalesce(fault["reason"], reason), F.coalesce(fault["record"], record)
     staged = raw.select(*[e.alias(n) for n, e in rules.clean.items()],
                         reason.alias("_reason"), column.alias("_column"), record.alias("_record"))
     bad = staged.where(F.col("_reason").isNotNull()).select(

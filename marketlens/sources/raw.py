@@ -9,7 +9,8 @@ from __future__ import annotations
 
 from dataclasses import dataclass, fields
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 S, I, D, TS = T.StringType(), T.IntegerType(), T.DoubleType(), T.TimestampNTZType()
@@ -71,22 +72,44 @@ def table_path(base_dir: str, name: str, fmt: str = "parquet") -> str:
     return f"{base_dir.rstrip('/')}/{name}.{fmt}"
 
 
-def read_raw(spark: SparkSession, base_dir: str, name: str, fmt: str = "parquet") -> DataFrame:
-    """Read one raw table with its declared schema.
+#: In tables read from CSV, what is wrong with a row: null, or its reason, column and text.
+CSV_FAULT = "csv_fault"
+
+
+def read_csv(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
+    """Read one raw table from ``<name>.csv``: a header line, then fields by position.
 
-    ``fmt`` is ``parquet`` or ``csv``; CSV files are read with a header line,
-    double-quote quoting and escaping, and fields bound by position.  Review
-    text may hold quoted line breaks, so that table is read in multi-line mode.
+    Fields are read as text, then converted to the declared types. Empty fields and
+    ``\\N`` are null. A row with too many or too few fields, or with a value that its type
+    cannot hold, says so in ``csv_fault``. Quoted review texts may hold line breaks.
     """
     schema = RAW_SCHEMAS[name]
-    reader = spark.read.schema(schema)
+    texts = T.StructType([T.StructField(c, S) for c in schema.names] + [T.StructField("_line", S)])
+    rows = (spark.read.schema(texts).option("header", "true").option("quote", '"').option("escape", '"')
+            .option("enforceSchema", "true").option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", "_line")
+            .option("columnPruning", "false").option("multiLine", str(name == "order_reviews").lower())
+            .csv(table_path(base_dir, name, "csv")))
+
+    def fault(reason: str, column: Column, record: Column) -> Column:
+        return F.struct(F.lit(reason).alias("reason"), column.alias("column_name"), record.alias("record"))
+
+    record = F.to_json(F.struct(*schema.names))
+    faults = [F.when(F.col("_line").isNotNull(), fault("wrong_field_count", F.lit(None).cast("string"), F.col("_line")))]
+    values = []
+    for field in schema:
+        text = F.when(~F.trim(field.name).isin("", "\\N"), F.col(field.name))
+        value = text if field.dataType == S else F.trim(text).try_cast(field.dataType)
+        values.append(value.alias(field.name))
+        if field.dataType != S:
+            faults.append(F.when(text.isNotNull() & value.isNull(), fault("unreadable_value", F.lit(field.name), record)))
+    return rows.select(*values, F.coalesce(*faults).alias(CSV_FAULT))
+
+
+def read_raw(spark: SparkSession, base_dir: str, name: str, fmt: str = "parquet") -> DataFrame:
+    """Read one raw table with its declared schema from ``parquet`` or ``csv`` files."""
     if fmt == "csv":
-        reader = (reader.option("header", "true").option("quote", '"').option("escape", '"')
-                  .option("enforceSchema", "true").option("mode", "PERMISSIVE"))
-        if name == "order_reviews":
-            reader = reader.option("multiLine", "true")
-        return reader.csv(table_path(base_dir, name, "csv"))
-    return reader.parquet(table_path(base_dir, name, fmt))
+        return read_csv(spark, base_dir, name)
+    return spark.read.schema(RAW_SCHEMAS[name]).parquet(table_path(base_dir, name, fmt))
 
 
 @dataclass(frozen=True)
@@ -110,6 +133,6 @@ class RawTables:
         return [(f.name, getattr(self, f.name)) for f in fields(self)]
 
 
-def read_raw_tables(spark: SparkSession, base_dir: str, fmt: str = "parquet") -> RawTables:
+def read_raw_tables(spark: SparkSession, base_dir: str) -> RawTables:
     """Read all nine raw tables of a snapshot folder."""
-    return RawTables(**{name: read_raw(spark, base_dir, name, fmt) for name in TABLE_NAMES})
+    return RawTables(**{name: read_raw(spark, base_dir, name) for name in TABLE_NAMES})

@@ -86,9 +86,9 @@ class FactorisationMachine:
         return float(1 / (1 + np.exp(-np.clip(self.margin(ids, values)[0], -30, 30))))
 
 
-def fit(texts: list[bytes], labels: np.ndarray, rank: int = 8, passes: int = 4, rate: float = 0.1,
+def fit(texts: list[bytes], labels: np.ndarray, weight: np.ndarray, rank: int = 8, passes: int = 4, rate: float = 0.1,
         shrink: float = 1e-5, seed: int = 7) -> FactorisationMachine:
-    """Logistic loss, one document at a time, with a step size per coordinate."""
+    """Weighted logistic loss, one document at a time, with a step size per coordinate."""
     random, hashes = np.random.default_rng(seed), WordHashes()
     size = WORD_BUCKETS + STATISTICS * BINS
     model = FactorisationMachine(0.0, np.zeros(size, np.float32),
@@ -101,7 +101,7 @@ def fit(texts: list[bytes], labels: np.ndarray, rank: int = 8, passes: int = 4,
         for row in random.permutation(len(rows)):
             ids, values = rows[row]
             margin, scaled, total = model.margin(ids, values)
-            error = 1 / (1 + np.exp(-np.clip(margin, -30, 30))) - labels[row]
+            error = weight[row] * (1 / (1 + np.exp(-np.clip(margin, -30, 30))) - labels[row])
             step_w = error * values + shrink * model.weights[ids]
             step_v = error * values[:, None] * (total - scaled) + shrink * model.factors[ids]
             seen_w[ids] += step_w**2
@@ -117,7 +117,7 @@ def quality_model(documents: DataFrame, labels: DataFrame, usable: Column | None
     """Fit on at most `per_class` documents for each value of `labels.quality`, see `labelled_sample`."""
     sample = labelled_sample(documents, labels, "quality", F.lit(True) if usable is None else usable,
                              per_class, max_chars)
-    return fit(sample["text"].to_pylist(), sample["label"].to_numpy())
+    return fit(sample["text"].to_pylist(), sample["label"].to_numpy(), sample["weight"].to_numpy())
 
 
 def quality_score(text: Column, model: FactorisationMachine) -> Column:

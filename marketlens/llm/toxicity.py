@@ -62,8 +62,9 @@ class SparseWeights:
         return table
 
 
-def fit(texts: list[bytes], labels: np.ndarray, alpha: float = 1.0, beta: float = 1.0, l1: float = 3.0,
-        l2: float = 0.1, passes: int = 3, seed: int = 7) -> SparseWeights:
+def fit(texts: list[bytes], labels: np.ndarray, weight: np.ndarray, alpha: float = 1.0, beta: float = 1.0,
+        l1: float = 3.0, l2: float = 0.1, passes: int = 3, seed: int = 7) -> SparseWeights:
+    """Weighted logistic loss, one document at a time."""
     hashes, beginnings = WordHashes(), Beginnings()
     rows = [features(text, hashes, beginnings) for text in texts]
     pulls, squares = np.zeros(1 << BITS), np.zeros(1 << BITS)
@@ -78,7 +79,7 @@ def fit(texts: list[bytes], labels: np.ndarray, alpha: float = 1.0, beta: float
         for row in random.permutation(len(rows)):
             ids = rows[row]
             seen, current = squares[ids], weights(pulls[ids], squares[ids])
-            error = 1 / (1 + np.exp(-np.clip(intercept + current.sum(), -30, 30))) - labels[row]
+            error = weight[row] * (1 / (1 + np.exp(-np.clip(intercept + current.sum(), -30, 30))) - labels[row])
             pulls[ids] += error - (np.sqrt(seen + error**2) - np.sqrt(seen)) / alpha * current
             squares[ids] = seen + error**2
             pull += error - (np.sqrt(square + error**2) - np.sqrt(square)) / alpha * intercept
@@ -94,7 +95,7 @@ def toxicity_model(documents: DataFrame, labels: DataFrame, usable: Column | Non
     """Fit on at most `per_class` documents for each value of `labels.toxic`, see `labelled_sample`."""
     sample = labelled_sample(documents, labels, "toxic", F.lit(True) if usable is None else usable,
                              per_class, max_chars)
-    return fit(sample["text"].to_pylist(), sample["label"].to_numpy())
+    return fit(sample["text"].to_pylist(), sample["label"].to_numpy(), sample["weight"].to_numpy())
 
 
 def toxicity_score(text: Column, model: SparseWeights) -> Column:

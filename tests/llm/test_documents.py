@@ -173,6 +173,16 @@ def test_classifiers_hold_on_unseen_documents(spark, data_dir, fit, score, label
     assert rows.limit(3).select(score(F.col("text"), untaught).alias("score")).distinct().collect()[0]["score"] == 0.5
 
 
+@pytest.mark.parametrize("fit,score,label,share", [(quality.quality_model, quality.quality_score, "quality", 6 / 7),
+                                                   (toxicity.toxicity_model, toxicity.toxicity_score, "toxic", 1 / 7)])
+def test_a_small_sample_leaves_scores_alike(spark, fit, score, label, share):
+    rows = documents(spark, [(i, "the same words every time") for i in range(2_100)])
+    labels = rows.select("doc_id", (F.col("doc_id") < 2_100 * share).cast("int").alias(label))
+    for per_class in (5_000, 300):
+        model = fit(rows, labels, per_class=per_class)
+        assert abs(rows.limit(1).select(score(F.col("text"), model)).first()[0] - share) < 0.1
+
+
 def test_licence_rules_are_valid_expressions():
     from marketlens.llm.licenses import load_rules
 

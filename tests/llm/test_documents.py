@@ -188,3 +188,29 @@ def test_licence_rules_are_valid_expressions():
 
     rules = [rule for group in load_rules().values() for rule in group]
     assert len(rules) > 200 and all(re.compile(pattern) and 1 <= priority <= 4 for priority, _, _, pattern in rules)
+
+
+def examples(expression):
+    """Texts that match an expression, one for every choice between its branches."""
+    group = re.search(r"\(([^()]*)\)(\??)", expression)
+    if not group:
+        return {expression}
+    branches = group[1].split("|") + [""] * bool(group[2])
+    return set().union(*(examples(expression[:group.start()] + branch + expression[group.end():]) for branch in branches))
+
+
+def test_licence_rules_find_every_branch(spark):
+    from marketlens.llm.licenses import load_rules
+
+    rows = []
+    for priority, _, label, pattern in itertools.chain(*load_rules().values()):
+        plain = pattern.removeprefix("(?<![^ ])(?:").removesuffix(")(?![^ ])").replace("[cs]", "(c|s)")
+        plain = re.sub(r"\[[^]]*\]\{0,\d+\}\??", "", plain)
+        plain = re.sub(r"\[(.)[^]]*\](?:\{(\d)[^}]*\}\??|\+)?", lambda some: some[1] * int(some[2] or 1), plain)
+        plain = re.sub(r"([a-z0-9 ])\?", r"(\1)?", plain)
+        rows += [(text, label, priority) for text in sorted(examples(f"({plain})"))]
+    assert all(re.fullmatch("[a-z0-9 ]+", text) for text, _, _ in rows)
+    found = find_licenses(spark.createDataFrame(rows, "text string, label string, priority int"))
+    hidden = found.where("""NOT exists(licenses.detections, one -> one.start = 0 AND one.end = length(text)
+                            AND (one.label = label OR one.priority < priority))""")
+    assert [row["text"] for row in hidden.select("text").collect()] == []

@@ -34,6 +34,8 @@ BLOCKS = {"body", "address", "article", "aside", "blockquote", "center", "dd", "
           "fieldset", "figcaption", "figure", "footer", "form", "h1", "h2", "h3", "h4", "h5", "h6", "header", "hgroup", "li",
           "main", "menu", "nav", "ol", "p", "pre", "search", "section", "summary", "table", "tbody", "td", "tfoot", "th",
           "thead", "tr", "ul", "button", "select", "textarea", "caption"}
+#: What can stand in a page's head. Any other start tag, or text, ends a head that is still open.
+IN_HEAD = {"html", "head", "base", "basefont", "bgsound", "link", "meta", "title", "noscript", "noframes", "style", "script", "template"}
 EMPTY = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 #: Open elements that a new one of these tags ends, unless a container lies between.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"},
@@ -73,6 +75,8 @@ class Page(HTMLParser):
         self.close()
 
     def handle_starttag(self, tag: str, attributes: list[tuple[str, str | None]]) -> None:
+        if tag not in IN_HEAD:
+            self.end_head()
         if tag in EMPTY:
             if tag in ("br", "hr", "img"):
                 self.add(" ")
@@ -112,7 +116,13 @@ class Page(HTMLParser):
             if self.open[at][0] in holders:
                 return
 
+    def end_head(self) -> None:
+        if self.open[-1][0] == "head":
+            self.end({"head"}, set())
+
     def handle_data(self, data: str) -> None:
+        if data.strip():
+            self.end_head()
         self.add(data)
 
     def add(self, text: str) -> None:

@@ -49,6 +49,12 @@ def test_main_text_of_other_layouts():
     assert wrong < 0.03 * total
 
 
+def test_pages_may_leave_out_the_end_of_the_head_and_the_body():
+    model = main_text_model()
+    assert extract("<html><head><title>T</title><article><p>text", model) == "text"
+    assert extract("<head><title>T</title><meta charset=utf-8><style>p {}</style>\nOnly plain text, a few words of it.", model) == "Only plain text, a few words of it."
+
+
 def test_neighbours_of_odd_vectors_and_recall(spark):
     random = np.random.default_rng(1)
     vectors = random.normal(size=(1500, 16))

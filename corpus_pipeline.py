@@ -21,8 +21,14 @@ from marketlens.session import materialize
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, snapshot_dir: str) -> DataFrame:
-    """Documents that the quality model rates at 0.7 or more."""
+    """Documents that the quality model rates at 0.7 or more.
+
+    Where no label belongs to a document there is nothing to learn from, and all
+    documents stay.
+    """
     model = quality_model(docs, spark.read.parquet(f"{snapshot_dir}/labels.parquet"))
+    if not model.weights.any():
+        return docs
     return docs.where(quality_score(F.col("text"), model) >= 0.7)
 
 

@@ -183,6 +183,15 @@ def test_a_small_sample_leaves_scores_alike(spark, fit, score, label, share):
         assert abs(rows.limit(1).select(score(F.col("text"), model)).first()[0] - share) < 0.1
 
 
+def test_all_documents_stay_without_labels_to_learn_from(spark, tmp_path):
+    from corpus_pipeline import good_documents
+
+    docs = documents(spark, [(1, "some words"), (2, None), (3, "other words")])
+    for name, labels in (("none", []), ("others", [(8, 1), (9, 0)])):
+        spark.createDataFrame(labels, "doc_id long, quality int").write.parquet(f"{tmp_path}/{name}/labels.parquet")
+        assert good_documents(spark, docs, f"{tmp_path}/{name}").count() == 3
+
+
 def test_licence_rules_are_valid_expressions():
     from marketlens.llm.licenses import load_rules
 

@@ -6,8 +6,8 @@ another ties it to its parent. Sum-product messages, first from the leaves up an
 then from the root down, give each block's exact probability of being main text
 in the light of the whole page. The text of blocks at one half or more is kept.
 
-The potentials are learnt from `training_pages.html`: layouts made up for this
-purpose, filled with random words, in which `main` marks the main text and what
+The potentials are learnt from `training_pages.html`: layouts of common kinds of
+pages, filled with random words, in which `main` marks the main text and what
 lies below it unless it is plainly something else.
 
 Character references are decoded. Scripts, styles, comments and other unseen

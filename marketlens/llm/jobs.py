@@ -10,6 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.llm.decontaminate import find_passages
+from marketlens.llm.divergence import source_divergence
+from marketlens.llm.fingerprints import stability
+from marketlens.llm.infill import fill_in_middle, restore
 from marketlens.llm.labelled import in_fold
 from marketlens.llm.licenses import find_licenses
 from marketlens.llm.main_text import main_text, main_text_model
@@ -100,3 +103,20 @@ def page_texts(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     pages = _table(spark, snapshot_dir, "pages")
     return (pages.select("page_id", "url", main_text(F.col("html"), main_text_model()).alias("text"))
             .withColumn("n_chars", F.length("text").cast("long")))
+
+
+def infill_examples(spark: SparkSession, snapshot_dir: str) -> DataFrame:
+    """Every document as a fill-in-the-middle example, with checksums of the example and of the text restored from it."""
+    made = fill_in_middle(_table(spark, snapshot_dir, "documents").select("doc_id", "text")).select("doc_id", "infill.*")
+    return made.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2(F.col("text").cast("binary"), 256).alias("output_sha256"),
+                       F.sha2(restore(F.col("text"), F.col("form")).cast("binary"), 256).alias("restored_sha256"))
+
+
+def source_words(spark: SparkSession, snapshot_dir: str) -> DataFrame:
+    """How far the sources of each language differ in their words, and the words that mark each source."""
+    return source_divergence(_table(spark, snapshot_dir, "documents").select("lang", "source", "text"))
+
+
+def document_fingerprints(spark: SparkSession, snapshot_dir: str) -> DataFrame:
+    """Fingerprints of every document, and how alike they stay when half the text is replaced."""
+    return stability(_table(spark, snapshot_dir, "documents").select("doc_id", "text"))

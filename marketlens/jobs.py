@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlens.plans import accounts, customers, operations, prepared, quality, sales
+from marketlens.plans import accounts, customers, operations, prepared, quality, sales, visits
 from marketlens.plans.prepared import Prepared
 from marketlens.sources.raw import read_raw_tables, table_path
 
@@ -415,6 +415,23 @@ def seller_statements(spark: SparkSession, base_dir: str) -> DataFrame:
     return accounts.seller_statements(_t(spark, base_dir), _other(spark, base_dir, "refunds"), _other(spark, base_dir, "names"))
 
 
+# Visits ------------------------------------------------------------------------
+
+def visit_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Page views grouped into visits."""
+    return visits.visit_sessions(_other(spark, base_dir, "visits"))
+
+
+def category_conversion(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Visits that looked at a category and those that bought from it."""
+    return visits.category_conversion(_t(spark, base_dir), _other(spark, base_dir, "visits"))
+
+
+def freight_conversion(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Purchases by the shipping cost that the visitor was shown."""
+    return visits.freight_conversion(_t(spark, base_dir), _other(spark, base_dir, "visits"))
+
+
 # Approximate reports ---------------------------------------------------------
 
 def approx_buyers_by_state(spark: SparkSession, base_dir: str) -> DataFrame:

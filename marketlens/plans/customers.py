@@ -84,8 +84,7 @@ def rfm_measures(t: Prepared) -> DataFrame:
         days_between(F.min("order_purchase_timestamp"), F.max("order_purchase_timestamp")).cast("long")
         .alias("recency"),
         F.count(F.lit(1)).alias("frequency"),
-        F.round(F.try_divide(F.sum("g").cast("decimal(38,6)"), F.sum("n").cast("decimal(38,0)")), 2)
-        .cast("double").alias("monetary"),
+        ratio(F.sum("g"), F.sum("n")).alias("monetary"),
     )
     return agg.withColumn("buyer_type", F.when(F.col("frequency") == 1, ONE_TIME).otherwise(REPEAT))
 
@@ -186,11 +185,10 @@ def state_cohort_revenue(t: Prepared) -> DataFrame:
     totals = totals.withColumn("years_since_cohort", (F.col("order_year") - F.col("cohort_year")).cast("int"))
     base = F.max(F.when(F.col("years_since_cohort") == 0, F.col("total_revenue"))).over(
         Window.partitionBy("customer_state", "cohort_year"))
-    share = F.try_divide(F.col("total_revenue").cast("decimal(38,6)") * 100, base)
     return totals.select(
         "customer_state", "cohort_year", "order_year", "years_since_cohort",
         F.col("total_revenue").cast("double").alias("total_revenue"),
-        F.round(share, 2).cast("double").alias("pct_of_initial_revenue"),
+        pct("total_revenue", base).alias("pct_of_initial_revenue"),
     ).orderBy(F.asc_nulls_first("customer_state"), "cohort_year", "years_since_cohort")
 
 

@@ -86,12 +86,10 @@ def approval_lag_by_payment_type(t: Prepared) -> DataFrame:
     orders = t.orders.where(F.col("order_purchase_timestamp").isNotNull() & F.col("order_approved_at").isNotNull())
     rows = pairs.join(orders.select("order_id", seconds_between("order_purchase_timestamp", "order_approved_at")
                                     .alias("secs")), "order_id")
-    hours = F.col("secs").cast("decimal(38,6)") / 3600
     out = rows.groupBy("payment_type").agg(
         F.count(F.lit(1)).alias("orders"),
-        F.round(F.sum(F.col("secs").cast("decimal(38,0)")) / (F.count(F.lit(1)) * 3600), 2).cast("double")
-        .alias("avg_lag_hours"),
-        F.round(F.max(hours), 2).cast("double").alias("max_lag_hours"),
+        ratio(F.sum("secs"), F.count(F.lit(1)) * 3600).alias("avg_lag_hours"),
+        ratio(F.max("secs"), F.lit(3600)).alias("max_lag_hours"),
         F.count_if(F.col("secs") > 24 * 3600).alias("over_24h"),
     )
     return out.orderBy(F.asc_nulls_first("payment_type"))
@@ -104,9 +102,7 @@ def review_response_time(t: Prepared) -> DataFrame:
     out = r.groupBy("review_score").agg(
         F.count(F.lit(1)).alias("reviews"),
         F.count("review_answer_timestamp").alias("answered"),
-        F.round(F.try_divide(F.sum(F.col("secs").cast("decimal(38,0)")),
-                             (F.count("secs") * 3600).cast("decimal(38,0)")), 2).cast("double")
-        .alias("avg_response_hours"),
+        ratio(F.sum("secs"), F.count("secs") * 3600).alias("avg_response_hours"),
         F.count_if(F.col("review_comment_message").rlike(r"(?U)\S")).alias("with_comment"),
     )
     return out.orderBy(F.asc_nulls_first("review_score"))

@@ -10,7 +10,7 @@ of the items does not overload one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions.measures import (
@@ -199,11 +199,21 @@ def category_service_quality(t: Prepared) -> DataFrame:
     return _service_quality(t, owner, "category").orderBy(F.asc_nulls_last("category"))
 
 
-def _edge_label(edge: float) -> str:
-    return "0" if edge == 0 else f"{edge:g}"
+#: Edges of the bands for freight as a share of the price.
+FREIGHT_EDGES = (0.10, 0.25, 0.50)
 
 
-def freight_behaviour(t: Prepared, edges: tuple[float, ...] = (0.10, 0.25, 0.50)) -> DataFrame:
+def freight_band(freight, price, edges: tuple[float, ...] = FREIGHT_EDGES) -> Column:
+    """The band of freight ÷ price, [0, e1), [e1, e2), …, by its lower edge; the price must be above 0."""
+    freight, price = (F.col(c) if isinstance(c, str) else c for c in (freight, price))
+    labels = [f"{edge:g}" for edge in (0, *edges)]
+    band = F.lit(labels[-1])
+    for label, edge in reversed(list(zip(labels, edges))):
+        band = F.when(freight < price * F.lit(str(edge)).cast("decimal(10,6)"), label).otherwise(band)
+    return band
+
+
+def freight_behaviour(t: Prepared, edges: tuple[float, ...] = FREIGHT_EDGES) -> DataFrame:
     """Orders, mean size, mean gross and cancellation rate by the share freight
     adds to an order's price (summed freight ÷ summed price over items having
     both), in bands [0, e1), [e1, e2), … labelled by their lower edge."""
@@ -214,11 +224,7 @@ def freight_behaviour(t: Prepared, edges: tuple[float, ...] = (0.10, 0.25, 0.50)
         F.sum(F.when(both, F.col("price"))).alias("p"),
         F.sum(F.when(both, F.col("freight_value"))).alias("f"),
     ).where(F.col("p").isNotNull() & (F.col("p") != 0))
-    bounds = [0.0, *edges]
-    band = F.lit(_edge_label(bounds[-1]))
-    for lo, hi in reversed(list(zip(bounds, bounds[1:]))):
-        band = F.when(F.col("f") < F.col("p") * F.lit(str(hi)).cast("decimal(10,6)"), F.lit(_edge_label(lo))).otherwise(band)
-    rows = per_order.withColumn("band", band).join(t.orders.select("order_id", "order_status"), "order_id",
+    rows = per_order.withColumn("band", freight_band("f", "p", edges)).join(t.orders.select("order_id", "order_status"), "order_id",
                                                    "left")
     out = rows.groupBy("band").agg(
         F.count(F.lit(1)).alias("orders"),
@@ -293,12 +299,11 @@ def category_monthly_growth(t: Prepared) -> DataFrame:
     prev = cur.select(F.col("category").alias("p_category"), (F.col("mi") + 12).alias("p_mi"),
                       F.col("gross").alias("prev_year_gross"))
     joined = cur.join(prev, cur["category"].eqNullSafe(prev["p_category"]) & (cur["mi"] == prev["p_mi"]), "left")
-    growth = F.try_divide((F.col("gross") - F.col("prev_year_gross")).cast("decimal(38,6)") * 100,
-                          F.col("prev_year_gross"))
+    growth = pct(F.col("gross") - F.col("prev_year_gross"), "prev_year_gross")
     month = F.format_string("%04d-%02d", F.floor(F.col("mi") / 12).cast("int"), (F.col("mi") % 12 + 1).cast("int"))
     return joined.select(
         "category", month.alias("month"), "items", "gross", "prev_year_gross",
-        F.round(growth, 2).cast("double").alias("yoy_growth_pct"),
+        growth.alias("yoy_growth_pct"),
     ).orderBy(F.asc_nulls_last("category"), "month")
 
 

@@ -14,7 +14,7 @@ rfm AS (
     SELECT c.customer_unique_id,
            CAST(date_diff('day', min(o.purchase_ts)::DATE, max(o.purchase_ts)::DATE) AS BIGINT) AS recency,
            count(DISTINCT o.order_id) AS frequency,
-           round(sum(i.gross) / count(i.gross), 2)::DOUBLE AS monetary,
+           (CAST(200 * sum(i.gross) AS HUGEINT) + count(i.gross)) // (2 * count(i.gross)) / 100.0 AS monetary,
            CASE WHEN count(DISTINCT o.order_id) = 1 THEN 'One-Time Buyer' ELSE 'Repeat Buyer' END AS buyer_type
     FROM i JOIN o ON i.order_id = o.order_id JOIN c ON o.customer_id = c.customer_id
     GROUP BY c.customer_unique_id

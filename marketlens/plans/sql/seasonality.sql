@@ -14,7 +14,8 @@ totals AS (
     WHERE o.order_status = 'delivered' AND o.purchase_ts IS NOT NULL
     GROUP BY 1, 2
 ),
-overall AS (SELECT avg(total) AS mean_total FROM totals)
-SELECT CAST(m AS INTEGER) AS month, count(total) AS years, round(avg(total), 2)::DOUBLE AS mean_month_gross,
-       round(avg(total) / any_value(overall.mean_total), 4)::DOUBLE AS seasonal_index
-FROM totals, overall GROUP BY m ORDER BY m
+cents AS (SELECT m, CAST(100 * sum(total) AS HUGEINT) AS c, count(total) AS n FROM totals GROUP BY m),
+overall AS (SELECT sum(c)::HUGEINT AS all_c, sum(n)::HUGEINT AS all_n FROM cents)
+SELECT CAST(m AS INTEGER) AS month, n AS years, (2 * c + n) // (2 * n) / 100.0 AS mean_month_gross,
+       (20000 * c * all_n + n * all_c) // (2 * n * all_c) / 10000.0 AS seasonal_index
+FROM cents, overall ORDER BY m

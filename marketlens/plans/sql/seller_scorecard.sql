@@ -25,6 +25,6 @@ SELECT seller_id, count(*) AS orders,
        sum(p) FILTER (WHERE order_status = 'delivered')::DECIMAL(38, 2) AS delivered_sales,
        round(100.0 * count(*) FILTER (WHERE judged AND delivered_ts::DATE <= estimated_ts::DATE)
              / nullif(count(*) FILTER (WHERE judged), 0), 2) AS on_time_pct,
-       round(avg(order_score), 2) AS avg_review_score,
+       round(avg(order_score)::DECIMAL(18, 9), 2)::DOUBLE AS avg_review_score,
        round(100.0 * count(*) FILTER (WHERE order_status = 'canceled') / count(*), 2) AS cancellation_rate_pct
 FROM rows GROUP BY seller_id ORDER BY seller_id

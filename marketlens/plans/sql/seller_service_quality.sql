@@ -18,6 +18,6 @@ so AS (SELECT DISTINCT seller_id, order_id FROM i),
 sc AS (SELECT order_id, avg(review_score) AS s FROM r WHERE review_score IS NOT NULL GROUP BY order_id)
 SELECT so.seller_id, count(*) AS orders, count(*) FILTER (WHERE o.order_status = 'canceled') AS canceled_orders,
        round(100.0 * count(*) FILTER (WHERE o.order_status = 'canceled') / count(*), 2) AS cancellation_rate_pct,
-       count(sc.s) AS reviewed_orders, round(avg(sc.s), 2) AS avg_review_score
+       count(sc.s) AS reviewed_orders, round(avg(sc.s)::DECIMAL(18, 9), 2)::DOUBLE AS avg_review_score
 FROM so LEFT JOIN o ON so.order_id = o.order_id LEFT JOIN sc ON sc.order_id = so.order_id
 GROUP BY so.seller_id ORDER BY so.seller_id

@@ -33,18 +33,11 @@ def _key(row):
     return rounded, exact
 
 
-#: Reports whose SQL divides in binary floating point, so that a mean just on a
-#: half can come out one last digit lower than exact rounding. All others must
-#: agree in every digit.
-BINARY_MEANS = {"customer_lifecycle", "lifetime_value", "rfm_measures", "rfm_segments", "seasonality", "seller_scorecard",
-                "seller_service_quality"}
-
-
-def _close(a, b, digit=1e-9):
+def _close(a, b):
     if a is None or b is None:
         return a is None and b is None
     if isinstance(a, float) or isinstance(b, float):
-        return math.isclose(float(a), float(b), rel_tol=1e-9, abs_tol=digit)
+        return math.isclose(float(a), float(b), rel_tol=1e-9, abs_tol=1e-9)
     return a == b
 
 
@@ -52,7 +45,7 @@ def _close(a, b, digit=1e-9):
 def duck(request, data_dir):
     con = duckdb.connect()
     base = os.path.join(data_dir, request.param)
-    for name in (*TABLE_NAMES, "names", "refunds"):
+    for name in (*TABLE_NAMES, "names", "refunds", "visits"):
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{base}/{name}.parquet')")
     return con, base
 
@@ -64,6 +57,5 @@ def test_report_matches_reference_sql(spark, duck, name):
     df = getattr(jobs, name)(spark, base)
     got = sorted((tuple(_norm(v) for v in r) for r in df.collect()), key=_key)
     assert len(got) == len(want), f"{name}: {len(got)} rows, reference {len(want)}"
-    digit = 0.0101 if name in BINARY_MEANS else 1e-9
-    bad = [(g, w) for g, w in zip(got, want) if len(g) != len(w) or not all(_close(x, y, digit) for x, y in zip(g, w))]
+    bad = [(g, w) for g, w in zip(got, want) if len(g) != len(w) or not all(_close(x, y) for x, y in zip(g, w))]
     assert not bad, f"{name}: {len(bad)} differing rows, first {bad[:3]}"

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlens.plans import accounts, customers, operations, prepared, quality, sales, visits
+from marketlens.plans import accounts, customers, operations, places, prepared, quality, reviews, sales, visits
 from marketlens.plans.prepared import Prepared
 from marketlens.sources.raw import read_raw_tables, table_path
 
@@ -396,6 +396,28 @@ def refresh_reports(spark: SparkSession, base_dir: str) -> DataFrame:
     return refresh(spark, base_dir, work_dir(spark, "refresh"))
 
 
+# Places and reviews ------------------------------------------------------------
+
+def address_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Where each person lived when."""
+    return places.address_history(_t(spark, base_dir))
+
+
+def city_directory(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One agreed spelling for every city."""
+    return places.city_directory(_t(spark, base_dir))
+
+
+def warehouse_sites(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Five sites near delivered orders and the zip prefixes they serve."""
+    return places.warehouse_sites(_t(spark, base_dir))
+
+
+def review_words(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Words that stand out in bad reviews."""
+    return reviews.review_words(_t(spark, base_dir))
+
+
 # Names, refunds and statements -----------------------------------------------
 
 def _other(spark: SparkSession, base_dir: str, name: str) -> DataFrame:

@@ -121,12 +121,16 @@ def order_timeline_anomalies(raw: RawTables) -> DataFrame:
         .orderBy("order_id", "anomaly")
 
 
-def geolocation_outliers(raw: RawTables, box: tuple[float, float, float, float] = DEFAULT_BOX) -> DataFrame:
-    """Coordinate samples with a null coordinate or outside the box, repeats kept."""
+def inside_country(box: tuple[float, float, float, float] = DEFAULT_BOX) -> Column:
+    """Whether a coordinate sample is complete and lies in the box."""
     lat_lo, lat_hi, lng_lo, lng_hi = box
     lat, lng = F.col("geolocation_lat"), F.col("geolocation_lng")
-    inside = lat.between(lat_lo, lat_hi) & lng.between(lng_lo, lng_hi)
-    return raw.geolocation.where(lat.isNull() | lng.isNull() | ~inside)
+    return F.coalesce(lat.between(lat_lo, lat_hi) & lng.between(lng_lo, lng_hi), F.lit(False))
+
+
+def geolocation_outliers(raw: RawTables, box: tuple[float, float, float, float] = DEFAULT_BOX) -> DataFrame:
+    """Coordinate samples with a null coordinate or outside the box, repeats kept."""
+    return raw.geolocation.where(~inside_country(box))
 
 
 def _profile_one(name: str, df: DataFrame, exact: bool) -> DataFrame:

@@ -20,6 +20,7 @@ from __future__ import annotations
 import math
 import random
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from html.parser import HTMLParser
 from importlib.resources import files
@@ -69,6 +70,8 @@ class Page(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.blocks = [Block("html", -1, set(), False)]
         self.open: list[tuple[str, int]] = [("html", 0)]
+        #: Where elements of each tag are open, so that deep pages need no search.
+        self.places: dict[str, list[int]] = defaultdict(lambda: [-1])
         self.hidden = self.links = 0
         self.runs = 0
         self.feed(html)
@@ -94,9 +97,9 @@ class Page(HTMLParser):
                      for word in re.split(r"[^a-z]+", value.lower())}
             parent = self.open[-1][1]
             self.blocks.append(Block(tag, parent, {PURPOSE[word] for word in words if word in PURPOSE}, main))
-            self.open.append((tag, len(self.blocks) - 1))
+            self.start(tag, len(self.blocks) - 1)
         else:
-            self.open.append((tag, self.open[-1][1]))
+            self.start(tag, self.open[-1][1])
         self.hidden += tag in UNSEEN
         self.links += tag == "a"
 
@@ -104,17 +107,19 @@ class Page(HTMLParser):
         self.end({tag}, {"table"} - {tag})
 
     def end(self, tags: set[str], holders: set[str]) -> None:
-        """Close the nearest open element with one of the tags, and what is open inside it."""
-        for at in range(len(self.open) - 1, 0, -1):
-            if self.open[at][0] in tags:
-                for tag, _ in self.open[at:]:
-                    self.hidden -= tag in UNSEEN
-                    self.links -= tag == "a"
-                    self.runs += tag in BLOCKS
-                del self.open[at:]
-                return
-            if self.open[at][0] in holders:
-                return
+        """Close the nearest open element with one of the tags, and what is open inside it, unless a holder lies between."""
+        at = max(self.places[tag][-1] for tag in tags)
+        if at > 0 and at >= max((self.places[tag][-1] for tag in holders), default=0):
+            while len(self.open) > at:
+                tag, _ = self.open.pop()
+                self.places[tag].pop()
+                self.hidden -= tag in UNSEEN
+                self.links -= tag == "a"
+                self.runs += tag in BLOCKS
+
+    def start(self, tag: str, block: int) -> None:
+        self.places[tag].append(len(self.open))
+        self.open.append((tag, block))
 
     def end_head(self) -> None:
         if self.open[-1][0] == "head":

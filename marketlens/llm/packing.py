@@ -16,9 +16,11 @@ packed as often as they occur.
 from __future__ import annotations
 
 import base64
+import re
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -30,21 +32,38 @@ from marketlens.session import materialize
 
 #: Split pattern of the byte-level vocabulary.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+LONG_BLANKS = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,}")
 END_OF_TEXT = "<|endoftext|>"
 PIECES = "array<struct<piece:int,start:long,length:int,ids_crc32:long>>"
 
 
-def load_encoding(ranks_file: str):
+@lru_cache
+def load_encoding(ranks_file: str, pattern: str = PATTERN):
     """Encoder for a vocabulary file of base64 tokens and ids; the end-of-text
     string counts as its own token, with the first id after them."""
     import tiktoken
 
     with open(ranks_file, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("bytes", pat_str=PATTERN, mergeable_ranks=ranks,
+    return tiktoken.Encoding("bytes", pat_str=pattern, mergeable_ranks=ranks,
                              special_tokens={END_OF_TEXT: max(ranks.values()) + 1})
 
 
+def token_ids(text: str, ranks_file: str) -> np.ndarray:
+    """The tokens of a text of any shape.
+
+    The split pattern cannot match very long runs of white space, so these are encoded
+    apart. As in the pattern, a run's last character belongs to what follows.
+    """
+    encoding, parts, begin = load_encoding(ranks_file), [], 0
+    for run in LONG_BLANKS.finditer(text) if len(text) >= 10_000 else ():
+        end = run.end() - (run.end() < len(text))
+        parts += [encoding.encode_to_numpy(text[begin : run.start()], allowed_special="all"),
+                  load_encoding(ranks_file, r"(?s:.+)").encode_to_numpy(text[run.start() : end])]
+        begin = end
+    return np.concatenate([*parts, encoding.encode_to_numpy(text[begin:], allowed_special="all")])
+
+
 def cut(ids: np.ndarray, capacity: int) -> list[dict]:
     """Pieces of a document: full ones, with what is over in the first."""
     first = (len(ids) - 1) % capacity + 1
@@ -58,13 +77,12 @@ def pieces_of(documents: DataFrame, ranks_file: str, capacity: int, end_id: int)
     """Tokenise every text, add the end token and cut what is longer than a sequence."""
     @F.arrow_udf(PIECES)
     def pieces(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoding = load_encoding(ranks_file)
         kind = pa.list_(pa.struct([("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int32()),
                                    ("ids_crc32", pa.int64())]))
         for batch in batches:
             rows = []
             for text in batch:
-                ids = encoding.encode_to_numpy(text.as_py() or "", allowed_special="all")
+                ids = token_ids(text.as_py() or "", ranks_file)
                 rows.append(cut(np.append(ids, end_id).astype("<u4"), capacity))
             yield pa.array(rows, kind)
 

@@ -102,27 +102,42 @@ def write_archives(pages: DataFrame, path: str, date: str = "1970-01-01T00:00:00
      .write.option("lineSep", SEPARATOR).text(path))
 
 
-def frames_of(data: bytes, step: int = 16_384) -> Iterator[bytes]:
-    """Decoded frames of an archive, using the dictionary in its leading frame."""
+def frames_of(data: bytes, step: int = 16_384) -> Iterator[bytes | str]:
+    """Decoded frames of an archive, using the dictionary in its leading frame.
+
+    Where no frame can be decoded, what is wrong comes as text, once for the whole
+    stretch up to the next frame that starts after it.
+    """
     at, decoder = 0, zstandard.ZstdDecompressor()
     while at < len(data):
-        magic, size = struct.unpack_from("<II", data, at)
-        if magic in SKIPPABLE:
+        magic, size = struct.unpack_from("<II", (data[at : at + 8] + bytes(8))[:8])
+        if magic in SKIPPABLE and at + 8 + size <= len(data):
             if magic == DICTIONARY_MAGIC and at == 0:
                 held = data[8 : 8 + size]
-                if held[:4] == zstandard.FRAME_HEADER:
-                    held = zstandard.ZstdDecompressor().decompress(held)
-                decoder = zstandard.ZstdDecompressor(dict_data=zstandard.ZstdCompressionDict(held))
+                try:
+                    if held[:4] == zstandard.FRAME_HEADER:
+                        held = zstandard.ZstdDecompressor().decompress(held)
+                    decoder = zstandard.ZstdDecompressor(dict_data=zstandard.ZstdCompressionDict(held))
+                except zstandard.ZstdError:
+                    yield "the dictionary cannot be read"
             at += 8 + size
             continue
-        frame, parts = decoder.decompressobj(), []
-        while not frame.eof:
-            if at >= len(data):
-                raise ValueError("the archive ends inside a frame")
-            chunk = data[at : at + step]
-            parts.append(frame.decompress(chunk))
-            at += len(chunk) - len(frame.unused_data)
-        yield b"".join(parts)
+        frame, parts, start = decoder.decompressobj(), [], at
+        try:
+            while not frame.eof and at < len(data):
+                chunk = data[at : at + step]
+                parts.append(frame.decompress(chunk))
+                at += len(chunk) - len(frame.unused_data)
+            problem = None if frame.eof else "the archive ends inside a frame"
+        except zstandard.ZstdError:
+            problem = "a frame cannot be decoded"
+        if problem:
+            yield problem
+            at = data.find(zstandard.FRAME_HEADER, start + 1)
+            if at < 0:
+                return
+        else:
+            yield b"".join(parts)
 
 
 def fields_of(lines: bytes) -> tuple[str, dict[str, str]]:
@@ -147,7 +162,10 @@ def parse(data: bytes) -> dict:
     stated = len(block)
     if fields.get("content-type", "").startswith("application/http"):
         reply, _, payload = block.partition(b"\r\n\r\n")
-        stated = int(fields_of(reply)[1].get("content-length", len(payload)))
+        length = fields_of(reply)[1].get("content-length", str(len(payload)))
+        if not length.isdecimal():
+            return row | {"problem": "its payload's length is not a number"}
+        stated = int(length)
     if row["record_type"] == "revisit":
         return row | {"payload_bytes": stated}
     row |= {"payload": payload, "payload_bytes": len(payload)}
@@ -162,7 +180,8 @@ def parse(data: bytes) -> dict:
 def read_archives(spark: SparkSession, path: str, payloads: bool = True) -> DataFrame:
     """One row per record of the archives under `path`, each archive read by one task.
 
-    A damaged record keeps its place, with what is wrong in `problem`. Without
+    A damaged record keeps its place, with what is wrong in `problem`; where a frame
+    cannot be decoded, the row has nothing else, and reading goes on with the next frame. Without
     `payloads` they are checked but not returned.
     """
     def records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -170,7 +189,8 @@ def read_archives(spark: SparkSession, path: str, payloads: bool = True) -> Data
             for archive in batch.column(0):
                 rows, size = [], 0
                 for data in frames_of(archive.as_py()):
-                    rows.append(parse(data) if payloads else parse(data) | {"payload": None})
+                    row = {"problem": data} if isinstance(data, str) else parse(data)
+                    rows.append(row if payloads else row | {"payload": None})
                     size += len(data)
                     if size > 16_000_000:
                         yield pa.RecordBatch.from_pylist(rows, RECORDS)

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlens.plans import accounts, customers, operations, places, prepared, quality, reviews, sales, visits
+from marketlens.plans import accounts, customers, operations, places, prepared, quality, recommendations, reviews, sales, visits
 from marketlens.plans.prepared import Prepared
 from marketlens.sources.raw import read_raw_tables, table_path
 
@@ -413,6 +413,11 @@ def warehouse_sites(spark: SparkSession, base_dir: str) -> DataFrame:
     return places.warehouse_sites(_t(spark, base_dir))
 
 
+def product_recommendations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ten products to recommend to each person."""
+    return recommendations.product_recommendations(_t(spark, base_dir))
+
+
 def review_words(spark: SparkSession, base_dir: str) -> DataFrame:
     """Words that stand out in bad reviews."""
     return reviews.review_words(_t(spark, base_dir))

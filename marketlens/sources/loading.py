@@ -256,6 +256,20 @@ def ingest_all(spark: SparkSession, base_dir: str, out_root: str, run_id: str |
     return spark.createDataFrame(counts, "table_name string, rows_read long, rows_loaded long, rows_rejected long")
 
 
+def load_csv_files(spark: SparkSession, base_dir: str, out_root: str, run_id: str | None = None) -> DataFrame:
+    """Load all nine tables from ``<table>.csv`` files, write typed tables and quarantines, and
+    return rows read, loaded and rejected and the characters in text columns per table."""
+    run_id = run_id or default_run_id(spark, base_dir, fmt="csv")
+    counts = []
+    for table in TABLE_NAMES:
+        run = load_and_write(spark, base_dir, out_root, table, run_id, "csv")
+        typed = read_published(spark, run.typed)
+        texts = [F.coalesce(F.length(name), F.lit(0)) for name, kind in typed.dtypes if kind == "string"]
+        chars = typed.agg(F.sum(sum(texts, F.lit(0)).cast("long"))).first()[0] or 0
+        counts.append((table, run.rows_read, run.typed.n_rows, run.rejects.n_rows, chars))
+    return spark.createDataFrame(counts, "table_name string, rows_read long, rows_loaded long, rows_rejected long, text_chars long")
+
+
 def load_table_job(spark: SparkSession, base_dir: str, out_root: str, table: str,
                    run_id: str | None = None) -> DataFrame:
     """Load and write one table; return the written typed table."""

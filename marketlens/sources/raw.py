@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from marketlens.sources.records import csv_records
+
 S, I, D, TS = T.StringType(), T.IntegerType(), T.DoubleType(), T.TimestampNTZType()
 MONEY = T.DecimalType(18, 2)
 
@@ -81,14 +83,12 @@ def read_csv(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 
     Fields are read as text, then converted to the declared types. Empty fields and
     ``\\N`` are null. A row with too many or too few fields, or with a value that its type
-    cannot hold, says so in ``csv_fault``. Quoted review texts may hold line breaks.
+    cannot hold, says so in ``csv_fault``. Quoted fields may hold line breaks.
     """
     schema = RAW_SCHEMAS[name]
     texts = T.StructType([T.StructField(c, S) for c in schema.names] + [T.StructField("_line", S)])
-    rows = (spark.read.schema(texts).option("header", "true").option("quote", '"').option("escape", '"')
-            .option("enforceSchema", "true").option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", "_line")
-            .option("columnPruning", "false").option("multiLine", str(name == "order_reviews").lower())
-            .csv(table_path(base_dir, name, "csv")))
+    options = {"quote": '"', "escape": '"', "mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_line", "multiLine": "true", "maxCharsPerColumn": "-1"}
+    rows = csv_records(spark, table_path(base_dir, name, "csv")).select(F.from_csv("record", texts.simpleString()[7:-1].replace(":", " "), options).alias("row")).select("row.*")
 
     def fault(reason: str, column: Column, record: Column) -> Column:
         return F.struct(F.lit(reason).alias("reason"), column.alias("column_name"), record.alias("record"))

@@ -1,12 +1,17 @@
 """Tables read from CSV files load like Parquet tables, and rows that cannot be read are quarantined."""
 
+import csv
+import io
 import os
+import random
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from marketlens.sources.loading import ingest_all, load
 from marketlens.sources.raw import RAW_SCHEMAS, read_raw
+from marketlens.sources.records import csv_records
 
 
 def write(table, lines):
@@ -37,6 +42,35 @@ def test_quoted_line_breaks_and_quotes_survive(spark):
     assert (row["review_comment_title"], row["review_comment_message"]) == ('Good, "really"', "first line\nsecond line")
 
 
+@pytest.mark.parametrize("split_bytes", [60, 1000, 10**8])
+def test_records_of_any_split_are_those_of_a_csv_reader(spark, split_bytes):
+    # fields made up for the test
+    pick = random.Random(split_bytes)
+    fields = ["", "plain", 'quo"te', "comma, here", "break\nhere", "\r\n", "\n\n", '"', 'a "quoted\nword"', "é\\", "long\n" * 40]
+    rows = [[pick.choice(fields) for _ in range(3)] for _ in range(300)]
+    folder = tempfile.mkdtemp(prefix="marketlens-csv-")
+    for number in (0, 1):
+        with open(f"{folder}/{number}.csv", "w", newline="") as out:
+            csv.writer(out, lineterminator="\n", quoting=csv.QUOTE_ALL).writerows([["a", "b", "c"], *rows[number::2]])
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", split_bytes)
+    try:
+        found = csv_records(spark, folder)
+        records = [row[0] for row in found.collect()]
+        assert found.rdd.getNumPartitions() > 50 or split_bytes > 60
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert sorted(next(csv.reader(io.StringIO(record, newline=""))) for record in records) == sorted(rows)
+
+
+def test_a_line_break_in_a_city_keeps_its_row_whole(spark):
+    # a customer made up for the test
+    folder = write("customers", ['c,p,1000,"sao\npaulo",SP', 'd,p,1000,"",SP'])
+    loaded = load("customers", read_raw(spark, folder, "customers", "csv"))
+    assert sorted((r["customer_id"], r["customer_city"]) for r in loaded.typed.collect()) == [("c", "sao\npaulo"), ("d", None)]
+    assert loaded.rejects.count() == 0
+
+
 def test_csv_and_parquet_snapshots_load_alike(spark, data_dir):
     source, folder = os.path.join(data_dir, "sf0.001"), tempfile.mkdtemp(prefix="marketlens-csv-")
     for table, kinds in RAW_SCHEMAS.items():

@@ -13,6 +13,7 @@ the id "".
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,6 +24,9 @@ from pyspark.sql import functions as F
 from marketlens.llm.words import plain_words
 from marketlens.session import materialize
 
+#: The words of `plain_words`, in their places.
+PLAIN_WORD = re.compile(rb"[0-9A-Za-z\x80-\xFF]+")
+
 FOUND = "struct<n_words:long,spans:array<struct<start:int,end:int>>,items:array<string>>"
 _FOUND = pa.struct([("n_words", pa.int64()), ("spans", pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))),
                     ("items", pa.list_(pa.string()))])
@@ -174,3 +178,43 @@ def find_passages(documents: DataFrame, benchmark: DataFrame, width: int = 13, o
     documents = documents.withColumn(name, overlap)
     hit, words = F.col(f"{name}.n_hit"), F.col(f"{name}.n_words")
     return documents.withColumn(name, F.col(name).withField("contaminated", (hit > 0) & (hit * one_in >= words)))
+
+
+def without_spans(text: bytes | None, spans: list[dict[str, int]]) -> bytes | None:
+    """The text without these spans of words; what is left on both sides of a cut is joined by a space."""
+    if not spans:
+        return text
+    places = [match.span() for match in PLAIN_WORD.finditer(text)]
+    left, begin = [], 0
+    for span in sorted(spans, key=lambda span: span["start"]):
+        left.append(text[begin : places[span["start"]][0]])
+        begin = max(begin, places[span["end"] - 1][1])
+    return b" ".join(part for part in (piece.strip() for piece in [*left, text[begin:]]) if part)
+
+
+def remove_passages(documents: DataFrame, benchmark: DataFrame, width: int = 13, one_in: int = 20, longest: int = 50,
+                    item_chars: int = 50_000_000) -> DataFrame:
+    """Documents without the benchmark passages that are too long or take up too much of them.
+
+    A run of hit words goes if it has more than `longest` words. All runs go if at least
+    one in `one_in` of the document's words are hit. Shorter quotations in long documents
+    stay. Other columns stay as they are, and so do texts without such runs, missing ones among them.
+    """
+    found = find_passages(documents, benchmark, width, one_in, item_chars)
+    overlap = F.col("benchmark_overlap")
+    merged = F.aggregate(F.array_sort(overlap["spans"]), F.array().cast("array<struct<start:int,end:int>>"), lambda runs, span: F.when(
+        F.coalesce(F.get(runs, F.size(runs) - 1)["end"] >= span["start"], F.lit(False)),
+        F.concat(F.slice(runs, 1, F.greatest(F.size(runs) - 1, F.lit(0))), F.array(F.struct(
+            F.get(runs, F.size(runs) - 1)["start"].alias("start"), F.greatest(F.get(runs, F.size(runs) - 1)["end"], span["end"]).alias("end")))))
+        .otherwise(F.concat(runs, F.array(span))))
+    gone = F.filter(merged, lambda run: overlap["contaminated"] | (run["end"] - run["start"] > longest))
+
+    @F.arrow_udf("binary")
+    def cleaned(texts: pa.Array, spans: pa.Array) -> pa.Array:
+        return pa.array([without_spans(text.as_py(), span.as_py()) for text, span in zip(texts, spans, strict=True)], pa.binary())
+
+    kept = [F.col(f"`{column}`") for column in documents.columns if column not in ("text", "benchmark_overlap")]
+    found = found.select(*kept, "text", gone.alias("benchmark_overlap"))
+    return found.select(*[F.when(F.size("benchmark_overlap") > 0, cleaned(F.col("text").cast("binary"), F.col("benchmark_overlap")).cast("string"))
+                          .otherwise(F.col("text")).alias("text") if column == "text" else F.col(f"`{column}`")
+                          for column in documents.columns if column != "benchmark_overlap"])

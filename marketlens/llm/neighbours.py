@@ -133,11 +133,17 @@ def usable(embedding: Column) -> Column:
 
 
 def direction(embedding: Column) -> Column:
-    """The unit vector to eight decimals: what differs only beyond them has a cosine of 1 in double precision."""
-    largest = F.array_max(F.transform(embedding, lambda x: F.abs(x.cast("double"))))
-    scaled = F.transform(embedding, lambda x: x / largest)
-    length = F.sqrt(F.aggregate(scaled, F.lit(0.0), lambda total, x: total + x * x))
-    return F.transform(scaled, lambda x: F.round(x / length, 8) + 0.0)
+    """The unit vector to eight decimals, as bytes: what differs only beyond them has a cosine of 1 in double precision."""
+    @F.arrow_udf("binary")
+    def rounded(vectors: pa.Array) -> pa.Array:
+        found = []
+        for vector in vectors:
+            scaled = vector.values.to_numpy(zero_copy_only=False).astype(np.float64)
+            scaled /= np.abs(scaled).max()
+            found.append((np.round(scaled / np.linalg.norm(scaled), 8) + 0.0).tobytes())
+        return pa.array(found, pa.binary())
+
+    return rounded(embedding)
 
 
 def unit(vectors: np.ndarray) -> np.ndarray:

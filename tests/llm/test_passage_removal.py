@@ -10,12 +10,16 @@ from marketlens.llm.decontaminate import remove_passages
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
 
 
+def lower(word):
+    return re.sub("[A-Z]+", lambda match: match[0].lower(), word)
+
+
 def plainly(text, items, width, one_in, longest):
     places = [match.span() for match in WORD.finditer(text or "")]
-    words = [text[a:b].lower() for a, b in places]
+    words = [lower(text[a:b]) for a, b in places]
     hit = [False] * len(words)
     for item in items:
-        held = [word.lower() for word in WORD.findall(item or "")]
+        held = [lower(word) for word in WORD.findall(item or "")]
         size = min(width, len(held))
         for i in range(len(held) - size + 1) if held else ():
             for j in range(len(words) - size + 1):

@@ -9,7 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlens.plans import accounts, customers, operations, places, prepared, quality, recommendations, reviews, sales, visits
+from marketlens.plans import (
+    accounts, customers, journeys, operations, places, prepared, quality, recommendations, reviews, sales, stock, visits,
+)
 from marketlens.plans.prepared import Prepared
 from marketlens.sources.raw import read_raw_tables, table_path
 
@@ -442,6 +444,33 @@ def seller_statements(spark: SparkSession, base_dir: str) -> DataFrame:
     return accounts.seller_statements(_t(spark, base_dir), _other(spark, base_dir, "refunds"), _other(spark, base_dir, "names"))
 
 
+# Journeys, demand and paid revenue ---------------------------------------------
+
+def customer_journey(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every step of each person's orders by time."""
+    return journeys.customer_journey(_t(spark, base_dir), _other(spark, base_dir, "refunds"))
+
+
+def repurchase_curve(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Share of first-time buyers who are back after so many days."""
+    return journeys.repurchase_curve(_t(spark, base_dir))
+
+
+def weekly_demand(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Weekly items per product, empty weeks included."""
+    return stock.weekly_demand(_t(spark, base_dir))
+
+
+def item_payments(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Payments split over the items of their order."""
+    return stock.item_payments(_t(spark, base_dir))
+
+
+def sales_cube(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Delivered sales by quarter, state and category, with all subtotals."""
+    return stock.sales_cube(_t(spark, base_dir))
+
+
 # Visits ------------------------------------------------------------------------
 
 def visit_sessions(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -374,12 +374,10 @@ def ingest_all(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def incremental_order_load(spark: SparkSession, base_dir: str) -> DataFrame:
     """Merge the orders of ``base_dir`` batch by batch into the orders table."""
-    from marketlens.session import work_dir
     from marketlens.sources.incremental import merge_order_batches
-    from marketlens.sources.loading import default_run_id
     from marketlens.sources.raw import read_raw
 
-    root = work_dir(spark, f"orders_merge/{default_run_id(spark, base_dir, ('shop_orders',))}")
+    root = _state_folder(spark, base_dir, "orders_merge", ("shop_orders",))
     return merge_order_batches(spark, read_raw(spark, base_dir, "shop_orders"), root)
 
 
@@ -444,6 +442,14 @@ def seller_statements(spark: SparkSession, base_dir: str) -> DataFrame:
     return accounts.seller_statements(_t(spark, base_dir), _other(spark, base_dir, "refunds"), _other(spark, base_dir, "names"))
 
 
+def forget_inactive_people(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Customers, names and reviews without what identifies people who stopped buying."""
+    from marketlens.plans import privacy
+    from marketlens.session import work_dir
+
+    return privacy.forget_inactive_people(_t(spark, base_dir), _other(spark, base_dir, "names"), work_dir(spark, "forgotten"))
+
+
 # Journeys, demand and paid revenue ---------------------------------------------
 
 def customer_journey(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -544,39 +550,48 @@ def monthly_revenue_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
 #
 # Each runs its stream over the files present in ``base_dir`` until they are
 # all processed (an available-now trigger) and returns the job's result table.
-# State and outputs live under the shared folder, keyed by the input files, so
-# running again resumes from the checkpoint instead of counting twice.
+# State and results live under the shared folder. Running again goes on from there:
+# files that have been added are read, earlier ones are not read again.
+
+def _state_folder(spark: SparkSession, base_dir: str, job: str, tables: tuple[str, ...]) -> str:
+    from hashlib import sha1
 
-def _stream_root(spark: SparkSession, base_dir: str, name: str, tables: tuple[str, ...]) -> str:
     from marketlens.session import work_dir
-    from marketlens.sources.loading import default_run_id
+    from marketlens.sources.current import resumed_folder
 
-    return work_dir(spark, f"streams/{name}/{default_run_id(spark, base_dir, tables)}")
+    root = work_dir(spark, f"{job}/{sha1(base_dir.encode()).hexdigest()[:16]}")
+    return resumed_folder(spark, root, [table_path(base_dir, f"{t}*") for t in tables])
 
 
 def stream_monthly_sales(spark: SparkSession, base_dir: str) -> DataFrame:
     from marketlens.streaming import jobs as streams
 
-    root = _stream_root(spark, base_dir, "monthly_sales", ("shop_orders", "order_items"))
+    root = _state_folder(spark, base_dir, "streams/monthly_sales", ("shop_orders", "order_items"))
     return streams.stream_monthly_sales(spark, base_dir, root)
 
 
 def stream_seller_daily_sales(spark: SparkSession, base_dir: str) -> DataFrame:
     from marketlens.streaming import jobs as streams
 
-    root = _stream_root(spark, base_dir, "seller_daily_sales", ("shop_orders", "order_items"))
+    root = _state_folder(spark, base_dir, "streams/seller_daily_sales", ("shop_orders", "order_items"))
     return streams.stream_seller_daily_sales(spark, base_dir, root)
 
 
 def stream_late_deliveries(spark: SparkSession, base_dir: str) -> DataFrame:
     from marketlens.streaming import jobs as streams
 
-    root = _stream_root(spark, base_dir, "late_deliveries", ("shop_orders",))
+    root = _state_folder(spark, base_dir, "streams/late_deliveries", ("shop_orders",))
     return streams.stream_late_deliveries(spark, base_dir, root)
 
 
 def stream_review_dedup(spark: SparkSession, base_dir: str) -> DataFrame:
     from marketlens.streaming import jobs as streams
 
-    root = _stream_root(spark, base_dir, "review_dedup", ("order_reviews",))
+    root = _state_folder(spark, base_dir, "streams/review_dedup", ("order_reviews",))
     return streams.stream_review_dedup(spark, base_dir, root)
+
+
+def stream_abandoned_carts(spark: SparkSession, base_dir: str) -> DataFrame:
+    from marketlens.streaming import jobs as streams
+
+    return streams.stream_abandoned_carts(spark, base_dir, _state_folder(spark, base_dir, "streams/abandoned_carts", ("visits",)))

@@ -3,8 +3,10 @@ write every report, each to its own folder.
 
 Outputs go through :mod:`marketlens.sources.publish`: every report is written
 to a fresh attempt folder and committed by a marker, so a run stopped part way
-and started again leaves the same folders and counts as one clean run, and a
-reader never sees a mix of old and new rows.
+and started again leaves the same folders and counts as one clean run. When all
+are written, the run becomes the current one at once: ``read_current(spark,
+f"{out_root}/reports", "monthly_sales")`` reads a report of the last finished run,
+never a mix of two runs.
 """
 
 from __future__ import annotations
@@ -14,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from marketlens.plans import customers, operations, sales
 from marketlens.plans.catalog import REPORT_VIEWS
 from marketlens.plans.prepared import Prepared
+from marketlens.sources.current import switch_to
 from marketlens.sources.loading import default_run_id, ingest_all
 from marketlens.sources.publish import publish
 
@@ -40,8 +43,6 @@ def refresh_reports(spark: SparkSession, base_dir: str, out_root: str, run_id: s
     t = Prepared.read(spark, base_dir)
     reports = {report: fn for report, fn in REPORT_VIEWS.values()}
     reports.update(ANALYSES)
-    rows = []
-    for name, fn in reports.items():
-        written = publish(fn(t), f"{out_root}/reports", name, run_id)
-        rows.append((name, written.n_rows))
-    return spark.createDataFrame(rows, "report string, n_rows long")
+    written = [publish(fn(t), f"{out_root}/reports", name, run_id) for name, fn in reports.items()]
+    switch_to(spark, f"{out_root}/reports", {report.name: report.path for report in written})
+    return spark.createDataFrame([(report.name, report.n_rows) for report in written], "report string, n_rows long")

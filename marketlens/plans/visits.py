@@ -11,7 +11,7 @@ A view counts once per ``view_id``; one without visitor or time counts nowhere.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions.measures import mean, pct
@@ -24,26 +24,45 @@ PAGES = ("home", "search", "product", "cart", "checkout", "confirmation")
 SESSION = ("visitor_id", "session_start")
 
 
+def page_step() -> Column:
+    """How far a page is on the way to a purchase, from 1; null for other pages."""
+    return F.nullif(F.array_position(F.lit(list(PAGES)), F.lower(F.trim("page"))), F.lit(0))
+
+
+def page_name(step: str) -> Column:
+    """The page of a step."""
+    return F.get(F.lit(list(PAGES)), (F.col(step) - 1).cast("int"))
+
+
+def slotted_views(visits: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """Every view that counts, with the ``slot`` of time it lies in."""
+    slot = F.floor(epoch_micros("viewed_at") / (gap_minutes * 60_000_000))
+    return visits.where("visitor_id IS NOT NULL AND viewed_at IS NOT NULL").withColumn("slot", slot)
+
+
+def start_sessions(slots: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """Add ``session_start`` to slots that hold the ``first`` and ``last`` time of their views."""
+    earlier = Window.partitionBy("visitor_id").orderBy("slot")
+    pause = epoch_micros("first") - epoch_micros(F.lag("last").over(earlier))
+    starts = F.when(F.coalesce(pause > gap_minutes * 60_000_000, F.lit(True)), F.col("first"))
+    return slots.withColumn("start", starts).withColumn("session_start", F.last("start", ignorenulls=True).over(earlier)).drop("start")
+
+
 def session_views(visits: DataFrame, gap_minutes: int = 30) -> DataFrame:
     """Every view that counts, with the ``session_start`` of its session."""
-    gap = gap_minutes * 60_000_000
-    views = visits.where("visitor_id IS NOT NULL AND viewed_at IS NOT NULL").withColumn("slot", F.floor(epoch_micros("viewed_at") / gap))
+    views = slotted_views(visits, gap_minutes)
     slots = views.groupBy("visitor_id", "slot").agg(F.min("viewed_at").alias("first"), F.max("viewed_at").alias("last"))
-    earlier = Window.partitionBy("visitor_id").orderBy("slot")
-    pause = epoch_micros("first") - epoch_micros(F.lag("last").over(earlier))
-    slots = slots.withColumn("start", F.when(F.coalesce(pause > gap, F.lit(True)), F.col("first")))
-    slots = slots.select("visitor_id", "slot", F.last("start", ignorenulls=True).over(earlier).alias("session_start"))
-    return views.join(slots, ["visitor_id", "slot"]).dropDuplicates(["visitor_id", "slot", "view_id"]).drop("slot")
+    starts = start_sessions(slots, gap_minutes).select("visitor_id", "slot", "session_start")
+    return views.join(starts, ["visitor_id", "slot"]).dropDuplicates(["visitor_id", "slot", "view_id"]).drop("slot")
 
 
 def visit_sessions(visits: DataFrame) -> DataFrame:
     """One row per session: its length, products, orders and the furthest page reached."""
-    step = F.nullif(F.array_position(F.lit(list(PAGES)), F.lower(F.trim("page"))), F.lit(0))
     return (session_views(visits).groupBy(*SESSION)
             .agg(F.max("viewed_at").alias("session_end"), F.count(F.lit(1)).alias("views"),
-                 F.count_distinct("product_id").alias("products"), F.max(step).cast("int").alias("step"),
+                 F.count_distinct("product_id").alias("products"), F.max(page_step()).alias("step"),
                  F.count_distinct("order_id").alias("orders"))
-            .select(*SESSION, "session_end", "views", "products", F.get(F.lit(list(PAGES)), F.col("step") - 1).alias("furthest_page"), "orders"))
+            .select(*SESSION, "session_end", "views", "products", page_name("step").alias("furthest_page"), "orders"))
 
 
 def bought_in_session(t: Prepared, views: DataFrame) -> DataFrame:

@@ -71,13 +71,17 @@ def read_published(spark: SparkSession, published: Published) -> DataFrame:
     return spark.read.parquet(published.path)
 
 
-def input_fingerprint(spark: SparkSession, paths: list[str]) -> str:
-    """A run id derived from the input files' names, sizes and modification
-    times, so rerunning on unchanged inputs resumes the same run.  File
+def input_files(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """Names, sizes and modification times of the files under ``paths``. File
     contents are not read: only the listing columns are selected."""
-    listing = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
-               .select("path", "length", F.col("modificationTime").cast("string").alias("mtime"))
-               .orderBy("path").collect())
+    return (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
+            .select("path", "length", F.col("modificationTime").cast("string").alias("mtime")))
+
+
+def input_fingerprint(spark: SparkSession, paths: list[str]) -> str:
+    """A run id derived from the listing of the input files, so rerunning on
+    unchanged inputs resumes the same run."""
+    listing = input_files(spark, paths).orderBy("path").collect()
     digest = hashlib.sha1()
     for r in listing:
         digest.update(f"{r['path']}|{r['length']}|{r['mtime']}\n".encode())

@@ -56,6 +56,10 @@ RAW_SCHEMAS: dict[str, T.StructType] = {
                            ("geolocation_lng", D), ("geolocation_city", S), ("geolocation_state", S)),
 }
 
+#: Page views, which come from another system.
+VISITS_SCHEMA = _schema(("view_id", T.LongType()), ("visitor_id", T.LongType()), ("viewed_at", TS), ("page", S), ("product_id", S),
+                        ("shown_price", MONEY), ("freight_quote", MONEY), ("order_id", S))
+
 #: Declared primary keys of the source tables (payments and geolocation have none).
 PRIMARY_KEYS: dict[str, tuple[str, ...]] = {
     "shop_orders": ("order_id",),

@@ -2,10 +2,15 @@
 
 No row is ever dropped for lateness, so the jobs keep their state without a
 watermark; the state lives in Spark's checkpointed state store, keyed by
-order or review id.  Outputs are written from ``foreachBatch`` through
+order, review or visitor.  Outputs are written from ``foreachBatch`` through
 :mod:`marketlens.sources.publish` with the micro-batch id as the run id, so a
 batch replayed after a restart finds its output committed and writes nothing
-twice.  Each job's final result is a read over its committed outputs.
+twice.
+
+After each batch, the job's result is a table that others can read while the
+stream goes on: ``read_current(spark, root, RESULT)``.  It is written anew and
+switched at once, so the time between batches should suit its size.  Alerts only
+ever grow, so each batch just adds its own.
 """
 
 from __future__ import annotations
@@ -20,10 +25,14 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from marketlens.functions.cleaning import clean_status, strict_timestamp
 from marketlens.functions.measures import days_between, month_label
-from marketlens.operators.dedup import keep_first
+from marketlens.plans.visits import page_name, page_step, slotted_views, start_sessions
+from marketlens.sources.current import current_paths, switch_to
 from marketlens.sources.loading import review_order, table_rules
 from marketlens.sources.publish import publish
-from marketlens.sources.raw import RAW_SCHEMAS
+from marketlens.sources.raw import RAW_SCHEMAS, VISITS_SCHEMA
+
+#: The name of each job's readable result table.
+RESULT = "result"
 
 
 def read_stream(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:
@@ -31,7 +40,7 @@ def read_stream(spark: SparkSession, folder: str, table: str, files_per_batch: i
     as files of any name inside ``<table>*.parquet`` folders, with the declared raw
     schema. ``files_per_batch`` bounds a micro-batch; without it, each takes
     everything that has arrived."""
-    stream = spark.readStream.schema(RAW_SCHEMAS[table])
+    stream = spark.readStream.schema(VISITS_SCHEMA if table == "visits" else RAW_SCHEMAS[table])
     if files_per_batch:
         stream = stream.option("maxFilesPerTrigger", files_per_batch)
     return stream.parquet(f"{folder}/{table}*.parquet")
@@ -52,6 +61,17 @@ def _run(query_builder, checkpoint: str) -> None:
     q.awaitTermination()
 
 
+def _replace_result(rows: DataFrame, root: str, batch_id: int) -> None:
+    """Make ``rows`` the readable result under ``root``."""
+    switch_to(rows.sparkSession, root, {RESULT: publish(rows, root, RESULT, f"{batch_id:010d}").path})
+
+
+def _result(spark: SparkSession, root: str, schema) -> DataFrame:
+    """The readable result, or no rows before the first batch."""
+    paths = current_paths(spark, root)
+    return spark.read.parquet(paths[RESULT]) if paths else spark.createDataFrame([], schema)
+
+
 # Late-delivery alerts ------------------------------------------------------------
 
 def late_delivery_alerts(orders: DataFrame) -> DataFrame:
@@ -80,8 +100,8 @@ def stream_late_deliveries(spark: SparkSession, folder: str, root: str) -> DataF
 
 def stream_review_dedup(spark: SparkSession, folder: str, root: str) -> DataFrame:
     """Keep one current row per review_id as reviews stream in: the state store
-    holds the best row per id (a ``min`` over the ranking struct), each batch
-    appends the ids whose row changed, and the table is the latest change per id."""
+    holds the best row per id (a ``min`` over the ranking struct), so a later row
+    replaces it only if it ranks higher."""
     rules = table_rules("order_reviews")
     raw = read_stream(spark, folder, "order_reviews")
     reasons = [cond for _, _, cond in rules.checks]
@@ -95,16 +115,38 @@ def stream_review_dedup(spark: SparkSession, folder: str, root: str) -> DataFram
                                                 *[F.col(c) for c in cols if c != "review_id"]).alias("_r"))
     best = ranked.groupBy("review_id").agg(F.min("_r").alias("_best"))
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        changed = batch.select("review_id", *[F.col(f"_best.{c}").alias(c) for c in cols if c != "review_id"])
-        publish(changed.withColumn("_batch", F.lit(batch_id)), root, "changes", f"{batch_id:010d}")
+    current = [F.col(c) if c == "review_id" else F.col(f"_best.{c}").alias(c) for c in cols]
+    _run(best.select(*current).writeStream.outputMode("complete")
+         .foreachBatch(lambda batch, batch_id: _replace_result(batch, root, batch_id)), f"{root}/_checkpoint")
+    return _result(spark, root, RAW_SCHEMAS["order_reviews"]).select(*cols)
+
 
-    _run(best.writeStream.outputMode("update").foreachBatch(write), f"{root}/_checkpoint")
-    changes = _committed_batches(spark, root, "changes")
-    if changes is None:
-        return spark.createDataFrame([], RAW_SCHEMAS["order_reviews"])
-    latest = keep_first(changes, ["review_id"], [-F.col("_batch")])
-    return latest.select(*cols)
+# Abandoned carts -------------------------------------------------------------------
+
+def abandoned_carts(slots: DataFrame) -> DataFrame:
+    """Sessions that reached the cart or checkout without an order, from what is known of each slot."""
+    sessions = start_sessions(slots).groupBy("visitor_id", "session_start").agg(
+        F.max("last").alias("session_end"), F.max("step").alias("step"), F.max("ordered").alias("ordered"), F.max("seen").alias("seen"))
+    carts = sessions.withColumn("furthest_page", page_name("step")).where("furthest_page IN ('cart', 'checkout') AND NOT ordered")
+    return carts.select("visitor_id", "session_start", "session_end", "furthest_page", "seen.product_id", "seen.shown_price")
+
+
+def stream_abandoned_carts(spark: SparkSession, folder: str, root: str, files_per_batch: int | None = None) -> DataFrame:
+    """Keep the carts left without an order, with the product last looked at, as page views stream in.
+
+    The state holds one row per visitor and half hour, made of minima and maxima only,
+    so repeated and late views need no care. Each batch derives the sessions anew: a
+    late view can join two of them, and a cart goes once its order has arrived.
+    """
+    views = slotted_views(read_stream(spark, folder, "visits", files_per_batch))
+    seen = F.when(F.col("product_id").isNotNull(), F.struct("viewed_at", "view_id", "product_id", "shown_price"))
+    slots = views.groupBy("visitor_id", "slot").agg(
+        F.min("viewed_at").alias("first"), F.max("viewed_at").alias("last"), F.max(page_step()).alias("step"),
+        F.max(F.col("order_id").isNotNull()).alias("ordered"), F.max(seen).alias("seen"))
+    _run(slots.writeStream.outputMode("complete")
+         .foreachBatch(lambda batch, batch_id: _replace_result(abandoned_carts(batch), root, batch_id)), f"{root}/_checkpoint")
+    return _result(spark, root, "visitor_id long, session_start timestamp_ntz, session_end timestamp_ntz, furthest_page string, "
+                                "product_id string, shown_price decimal(18,2)")
 
 
 # Items matched to their order --------------------------------------------------------
@@ -148,14 +190,14 @@ def _match_items(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Ite
                                          "purchase_ts"])
 
 
-def matched_items(spark: SparkSession, folder: str) -> DataFrame:
+def matched_items(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """A stream of unique items joined to their order, each emitted once."""
-    orders = read_stream(spark, folder, "shop_orders").select(
+    orders = read_stream(spark, folder, "shop_orders", files_per_batch).select(
         "order_id", F.lit("o").alias("kind"), clean_status("order_status").alias("order_status"),
         strict_timestamp("order_purchase_timestamp").alias("purchase_ts"),
         F.lit(None).cast("int").alias("order_item_id"), F.lit(None).cast("string").alias("seller_id"),
         F.lit(None).cast("string").alias("gross"))
-    items = read_stream(spark, folder, "order_items").select(
+    items = read_stream(spark, folder, "order_items", files_per_batch).select(
         "order_id", F.lit("i").alias("kind"), F.lit(None).cast("string").alias("order_status"),
         F.lit(None).cast("timestamp_ntz").alias("purchase_ts"), "order_item_id", "seller_id",
         (F.col("price") + F.col("freight_value")).cast("string").alias("gross"))
@@ -163,44 +205,41 @@ def matched_items(spark: SparkSession, folder: str) -> DataFrame:
         _match_items, MATCH_OUTPUT, MATCH_STATE, "append", GroupStateTimeout.NoTimeout)
 
 
-def _partials(spark: SparkSession, folder: str, root: str, keys: list, where=None) -> DataFrame | None:
-    """Run the matcher and append per-batch partial sums grouped by ``keys``."""
-    matched = matched_items(spark, folder)
+def _keep_sums(spark: SparkSession, folder: str, root: str, keys: dict, where, report, files_per_batch: int | None) -> None:
+    """Run the matcher; after each batch, add its items to the sums per ``keys`` and renew the result that ``report`` makes of them."""
+    gross = F.col("gross").cast("decimal(18,2)")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        rows = batch if where is None else batch.where(where)
-        g = F.col("gross").cast("decimal(18,2)")
-        part = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), F.sum(g).alias("g"), F.count(g).alias("ng"))
-        publish(part, root, "partials", f"{batch_id:010d}")
+        session, run = batch.sparkSession, f"{batch_id:010d}"
+        sums = batch.where(where).groupBy(*[e.alias(k) for k, e in keys.items()]).agg(
+            F.count(F.lit(1)).alias("n"), F.sum(gross).cast("decimal(38,2)").alias("g"))
+        earlier = current_paths(session, root)
+        if earlier:
+            sums = session.read.parquet(earlier["sums"]).unionByName(sums).groupBy(*keys).agg(
+                F.sum("n").alias("n"), F.sum("g").cast("decimal(38,2)").alias("g"))
+        kept = publish(sums, root, "sums", run).path
+        switch_to(session, root, {"sums": kept, RESULT: publish(report(session.read.parquet(kept)), root, RESULT, run).path})
 
-    _run(matched.writeStream.outputMode("append").foreachBatch(write), f"{root}/_checkpoint")
-    return _committed_batches(spark, root, "partials")
+    _run(matched_items(spark, folder, files_per_batch).writeStream.outputMode("append").foreachBatch(write), f"{root}/_checkpoint")
 
 
-def stream_monthly_sales(spark: SparkSession, folder: str, root: str) -> DataFrame:
+def stream_monthly_sales(spark: SparkSession, folder: str, root: str, files_per_batch: int | None = None) -> DataFrame:
     """Monthly delivered item counts and floored gross, kept up to date as
     orders and items stream in; repeated rows count once."""
-    parts = _partials(spark, folder, root, [F.date_trunc("month", "purchase_ts").alias("m")],
-                      where=F.col("order_status") == "delivered")
-    if parts is None:
-        return spark.createDataFrame([], "Month_Year string, No_of_orders bigint, Total_Revenue bigint")
-    out = parts.groupBy("m").agg(F.sum("n").alias("No_of_orders"), F.sum("g").alias("g"), F.sum("ng").alias("ng"))
-    revenue = F.when(F.col("ng") > 0, F.floor("g").cast("long"))
-    return out.orderBy(F.asc_nulls_first("m")).select(month_label("m").alias("Month_Year"),
-                                                      F.col("No_of_orders").cast("long"),
-                                                      revenue.alias("Total_Revenue"))
-
-
-def stream_seller_daily_sales(spark: SparkSession, folder: str, root: str) -> DataFrame:
+    def report(sums: DataFrame) -> DataFrame:
+        return sums.select("month", month_label("month").alias("Month_Year"), F.col("n").alias("No_of_orders"), F.floor("g").cast("long").alias("Total_Revenue"))
+
+    _keep_sums(spark, folder, root, {"month": F.date_trunc("month", "purchase_ts")}, F.col("order_status") == "delivered", report, files_per_batch)
+    months = _result(spark, root, "month timestamp_ntz, Month_Year string, No_of_orders long, Total_Revenue long")
+    return months.orderBy(F.asc_nulls_first("month")).drop("month")
+
+
+def stream_seller_daily_sales(spark: SparkSession, folder: str, root: str, files_per_batch: int | None = None) -> DataFrame:
     """Items and exact gross per seller and purchase day, maintained from the
     item and order streams."""
-    parts = _partials(spark, folder, root, ["seller_id", F.to_date("purchase_ts").alias("purchase_date")],
-                      where=F.col("purchase_ts").isNotNull())
-    if parts is None:
-        return spark.createDataFrame([], "seller_id string, purchase_date date, items bigint, gross decimal(38,2)")
-    out = parts.groupBy("seller_id", "purchase_date").agg(
-        F.sum("n").cast("long").alias("items"), F.sum("g").alias("g"), F.sum("ng").alias("ng"))
-    return out.select("seller_id", "purchase_date", "items",
-                      F.when(F.col("ng") > 0, F.col("g")).cast("decimal(38,2)").alias("gross")) \
-        .orderBy("seller_id", "purchase_date")
+    def report(sums: DataFrame) -> DataFrame:
+        return sums.select("seller_id", "purchase_date", F.col("n").alias("items"), F.col("g").alias("gross"))
 
+    keys = {"seller_id": F.col("seller_id"), "purchase_date": F.to_date("purchase_ts")}
+    _keep_sums(spark, folder, root, keys, F.col("purchase_ts").isNotNull(), report, files_per_batch)
+    return _result(spark, root, "seller_id string, purchase_date date, items long, gross decimal(38,2)").orderBy("seller_id", "purchase_date")

@@ -30,23 +30,22 @@ def _union(frames: list[DataFrame]) -> DataFrame:
 def primary_key_violations(raw: RawTables) -> DataFrame:
     """Every declared key value that is null or appears on more than one row.
 
-    Rows are first reduced to distinct whole rows with their multiplicity, then
-    to keys; both steps combine map-side, so a key repeated on a large share
-    of the table is still spread over many tasks.
+    Rows are reduced to keys map-side, so a key repeated on a large share of the table
+    is still spread over many tasks. Whether the rows of a key are identical shows in
+    the smallest and largest hash of a row, so no other column is ever shuffled.
     """
     frames = []
     for table, keys in PRIMARY_KEYS.items():
         df = raw.get(table)
-        rows = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
         has_null = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in keys])
         key_value = F.concat_ws("|", *[F.col(k).cast("string") for k in keys])
-        keyed = rows.select(F.when(has_null, F.lit(None).cast("string")).otherwise(key_value).alias("key_value"),
-                            "_n")
-        per_key = keyed.groupBy("key_value").agg(F.sum("_n").alias("n_rows"),
-                                                 F.count(F.lit(1)).alias("_distinct"))
+        # a hash passes over nulls, so it also takes which columns are null
+        row = F.xxhash64(*df.columns, *[F.col(c).isNull() for c in df.columns])
+        keyed = df.select(F.when(has_null, F.lit(None).cast("string")).otherwise(key_value).alias("key_value"), row.alias("_row"))
+        per_key = keyed.groupBy("key_value").agg(F.count(F.lit(1)).alias("n_rows"), F.min("_row").alias("_least"), F.max("_row").alias("_most"))
         frames.append(per_key.where(F.col("key_value").isNull() | (F.col("n_rows") > 1)).select(
             F.lit(table).alias("table_name"), "key_value", F.col("n_rows").cast("long"),
-            (F.col("_distinct") == 1).alias("identical_rows")))
+            (F.col("_least") == F.col("_most")).alias("identical_rows")))
     return _union(frames).orderBy("table_name", F.asc_nulls_first("key_value"))
 
 

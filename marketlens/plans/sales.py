@@ -35,15 +35,17 @@ def delivered_items(t: Prepared) -> DataFrame:
 
 def located_items(t: Prepared, items: DataFrame) -> DataFrame:
     """Items whose customer record and seller exist and whose two zip prefixes
-    have a location, with the seller-to-customer distance in km."""
-    cust = t.customers.select("customer_id", "customer_zip_code_prefix")
-    sell = t.sellers.select("seller_id", "seller_zip_code_prefix")
+    have a location, with the seller-to-customer distance in km.
+
+    Customers and sellers get their location first, so items are never shuffled by
+    zip prefix, where large cities would gather in few tasks."""
     cz = t.zips.select(F.col("zip_prefix").alias("customer_zip_code_prefix"),
                        F.col("lat").alias("c_lat"), F.col("lng").alias("c_lng"))
     sz = t.zips.select(F.col("zip_prefix").alias("seller_zip_code_prefix"),
                        F.col("lat").alias("s_lat"), F.col("lng").alias("s_lng"))
-    joined = (items.join(cust, "customer_id").join(sell, "seller_id")
-              .join(cz, "customer_zip_code_prefix").join(sz, "seller_zip_code_prefix"))
+    cust = t.customers.select("customer_id", "customer_zip_code_prefix").join(cz, "customer_zip_code_prefix")
+    sell = t.sellers.select("seller_id", "seller_zip_code_prefix").join(sz, "seller_zip_code_prefix")
+    joined = items.join(cust, "customer_id").join(sell, "seller_id")
     return joined.withColumn("distance_km", equirectangular_km("c_lat", "c_lng", "s_lat", "s_lng"))
 
 

@@ -1,11 +1,14 @@
 """Streams whose files arrive one by one: the readable results after each run equal those of the whole input."""
 
+from decimal import Decimal
+
 import pytest
 from pyspark.sql import functions as F
 
 from marketlens import jobs
 from marketlens.plans.visits import session_views
 from marketlens.sources.current import read_current
+from marketlens.sources.raw import RAW_SCHEMAS
 from marketlens.streaming import jobs as streams
 
 
@@ -63,3 +66,27 @@ def test_small_batches_leave_a_readable_table(spark, parts, tmp_path):
     one_by_one = streams.stream_abandoned_carts(spark, folder, f"{tmp_path}/small", files_per_batch=1)
     at_once = streams.stream_abandoned_carts(spark, folder, f"{tmp_path}/large")
     assert _rows(one_by_one) == _rows(at_once) == _rows(read_current(spark, f"{tmp_path}/small", streams.RESULT))
+
+
+@pytest.mark.parametrize("job", [streams.stream_monthly_sales])
+def test_items_wait_for_their_order_and_count_once(spark, tmp_path, job):
+    # rows made up for the test; an order and an item come twice, in other files
+    def arrive(order_ids, item_ids):
+        orders = [(o, "c", " Delivered ", "2018-03-04 05:06:07", None, None, None, None) for o in order_ids]
+        items = [(o, n, "p", "s", None, Decimal("1.10"), Decimal("0.20")) for o, n in item_ids]
+        for name, rows in (("shop_orders", orders), ("order_items", items)):
+            spark.createDataFrame(rows, RAW_SCHEMAS[name]).coalesce(1).write.mode("append").parquet(f"{tmp_path}/data/{name}.parquet")
+        return [row.asDict() for row in job(spark, f"{tmp_path}/data", f"{tmp_path}/state").collect()]
+
+    def figures(rows):
+        return [(row.get("No_of_orders", row.get("items")), int(row.get("Total_Revenue", row.get("gross")))) for row in rows]
+
+    assert arrive([], [("a", 1), ("a", 2), ("b", 1)]) == []
+    assert figures(arrive(["a"], [("a", 1)])) == [(2, 2)]
+    assert figures(arrive(["a", "b"], [("a", 3), ("b", 1)])) == [(4, 5)]
+
+
+def test_matching_items_runs_no_python_for_each_order(spark, data_dir, capsys):
+    streams.matched_items(spark, f"{data_dir}/sf0.001").explain()
+    plan = capsys.readouterr().out
+    assert "StreamingSymmetricHashJoin" in plan and "Pandas" not in plan

@@ -68,7 +68,7 @@ def test_small_batches_leave_a_readable_table(spark, parts, tmp_path):
     assert _rows(one_by_one) == _rows(at_once) == _rows(read_current(spark, f"{tmp_path}/small", streams.RESULT))
 
 
-@pytest.mark.parametrize("job", [streams.stream_monthly_sales])
+@pytest.mark.parametrize("job", [streams.stream_monthly_sales, streams.stream_seller_daily_sales])
 def test_items_wait_for_their_order_and_count_once(spark, tmp_path, job):
     # rows made up for the test; an order and an item come twice, in other files
     def arrive(order_ids, item_ids):

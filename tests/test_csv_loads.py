@@ -9,7 +9,8 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from marketlens.sources.loading import ingest_all, load
+from marketlens.sources.loading import ingest_all, load, load_and_write
+from marketlens.sources.publish import committed
 from marketlens.sources.raw import RAW_SCHEMAS, read_raw
 from marketlens.sources.records import csv_records
 
@@ -80,3 +81,14 @@ def test_csv_and_parquet_snapshots_load_alike(spark, data_dir):
     runs = [ingest_all(spark, base, tempfile.mkdtemp(prefix="marketlens-tables-"), fmt=fmt)
             for base, fmt in ((source, "parquet"), (folder, "csv"))]
     assert sorted(map(tuple, runs[0].collect())) == sorted(map(tuple, runs[1].collect()))
+
+
+def test_outputs_are_made_from_rows_parsed_once(spark):
+    # payments made up for the test
+    folder, out = write("order_payments", ["a,1,boleto,1,2.50", "b,1,boleto", "c,1,boleto,1,-1"]), tempfile.mkdtemp(prefix="marketlens-tables-")
+    run = load_and_write(spark, folder, out, "order_payments", "first", "csv")
+    assert (run.rows_read, run.typed.n_rows, run.rejects.n_rows) == (3, 1, 2)
+    parsed = committed(spark, out, "order_payments__parsed", "first")
+    assert parsed and parsed.n_rows == 3
+    again = load_and_write(spark, folder, out, "order_payments", "first", "csv")
+    assert again.typed.skipped and again.typed.path == run.typed.path

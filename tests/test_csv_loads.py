@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from marketlens.sources.loading import ingest_all, load, load_and_write
-from marketlens.sources.publish import committed
+from marketlens.sources.publish import committed, publish, read_published
 from marketlens.sources.raw import RAW_SCHEMAS, read_raw
 from marketlens.sources.records import csv_records
 
@@ -92,3 +92,17 @@ def test_outputs_are_made_from_rows_parsed_once(spark):
     assert parsed and parsed.n_rows == 3
     again = load_and_write(spark, folder, out, "order_payments", "first", "csv")
     assert again.typed.skipped and again.typed.path == run.typed.path
+
+
+def test_only_rows_whose_key_repeats_are_shuffled(spark, capsys):
+    # customers made up for the test: one alone, one given twice, one with two cities
+    folder = write("customers", ["a,p,1,rio,RJ", "b,p,1,rio,RJ", "b,p,1,rio,RJ", "c,p,1,rio,RJ", "c,p,1,bahia,BA"])
+    out = tempfile.mkdtemp(prefix="marketlens-tables-")
+    raw = read_raw(spark, folder, "customers", "csv")
+    loaded = load("customers", raw, lambda repeated: read_published(spark, publish(repeated, out, "repeated", "first")))
+    assert sorted(r["customer_id"] for r in loaded.typed.collect()) == ["a", "b"]
+    assert [r["reason"] for r in loaded.rejects.collect()] == ["conflicting_rows"] * 2
+    assert sorted(map(tuple, loaded.repeated_keys.collect())) == [("b", 2), ("c", 2)]
+    loaded.typed.where("customer_city = 'rio'").explain()
+    plan = capsys.readouterr().out
+    assert "LeftAnti" in plan and "SortMergeJoin" not in plan

@@ -44,6 +44,20 @@ def add_positions(df: DataFrame, order: Sequence[Column], position: str, total:
     return laid.join(offsets, "_range").select(*df.columns, *added)
 
 
+def add_next(df: DataFrame, order: Sequence[str], following: str = "next") -> DataFrame:
+    """Add the ``order`` columns of the row that follows each row when all are sorted by them.
+
+    The last row's is null. The result should be written before it is read more than once.
+    """
+    laid = materialize(df.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()), "ranges")
+    row = F.struct(*order)
+    starts = laid.groupBy("_range").agg(F.min(row).alias("_start"))  # ranges without rows have none
+    ends = starts.select("_range", F.lead("_start").over(Window.orderBy("_range")).alias("_after"))
+    inside = F.lead(row).over(Window.partitionBy("_range").orderBy(*order))
+    return laid.withColumn(following, inside).join(F.broadcast(ends), "_range").select(
+        *df.columns, F.coalesce(following, "_after").alias(following))
+
+
 def running_rank(df: DataFrame, measure: str, id_col: str, rank_col: str = "rank",
                  running_col: str = "running", total_col: str = "total",
                  descending: bool = True, ranges: int | None = None) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from marketlens.operators.dedup import highest_first, keep_first, latest_first, lowest_first
-from marketlens.operators.ranking import running_rank
+from marketlens.operators.ranking import add_next, running_rank
 from marketlens.operators.tiles import TileSpec, add_tiles
 from marketlens.operators.topk import top_k, top_k_per_group
 
@@ -80,3 +80,11 @@ def test_keep_first_picks_latest_answer_then_lowest_order(spark):
         df, ["review_id"], [latest_first("review_answer_timestamp"), lowest_first("order_id"),
                             highest_first("review_score")]).collect()}
     assert got == {"r1": ("o1", 4), "r2": ("o8", 2), "r3": (None, 1)}
+
+
+def test_next_rows_are_found_across_ranges(spark):
+    rows = [(i * 37 % 500, f"v{i % 7}") for i in range(500)]
+    found = add_next(spark.createDataFrame(rows, "id long, v string").repartition(5), ["v", "id"]).collect()
+    rows.sort(key=lambda row: (row[1], row[0]))
+    expected = dict(zip(rows, rows[1:] + [None], strict=True))
+    assert {(r["id"], r["v"]): r["next"] and (r["next"]["id"], r["next"]["v"]) for r in found} == expected

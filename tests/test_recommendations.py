@@ -6,6 +6,7 @@ from collections import Counter
 
 import pytest
 
+from marketlens.plans import recommendations
 from marketlens.plans.recommendations import recommend
 
 KINDS = "customer_unique_id string, at timestamp_ntz, order_id string, product_id string, category string"
@@ -49,3 +50,16 @@ def test_later_purchases_are_met_better_than_by_a_list_of_what_sells_best(spark,
 
 def test_no_purchases_give_no_recommendations(spark):
     assert recommend(spark.createDataFrame([], KINDS)).collect() == []
+
+
+def test_lists_of_products_are_not_spelled_out_for_each_product(spark, history, monkeypatch):
+    written, write = {}, recommendations.materialize
+
+    def counted(df, name):
+        out = write(df, name)
+        written[name] = out.count()
+        return out
+
+    monkeypatch.setattr(recommendations, "materialize", counted)
+    assert recommend(spark.createDataFrame(history, KINDS)).count() > 0
+    assert written["following_products"] == len({row[3] for row in history})

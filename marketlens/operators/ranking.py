@@ -2,7 +2,7 @@
 
 Rows are laid out in ranges of the wanted order and written with the number of
 their range. Counts and sums for each range, one small row apiece, say what lies
-before it; a window inside the range does the rest. Tables of every size take
+before it; the order inside the range does the rest. Tables of every size take
 this one path, and nothing about the rows reaches the driver.
 """
 
@@ -26,8 +26,10 @@ def add_positions(df: DataFrame, order: Sequence[Column], position: str, total:
     share a range. ``ranges`` fixes the number of ranges, else Spark chooses it.
     """
     laid = df.repartitionByRange(*([ranges] if ranges else []), *order)
+    if not value:
+        return _add_row_numbers(laid.sortWithinPartitions(*order), df.columns, position, total)
     laid = materialize(laid.withColumn("_range", F.spark_partition_id()), "ranges")
-    amount = F.coalesce(F.col(value), F.lit(0)) if value else F.lit(0)
+    amount = F.coalesce(F.col(value), F.lit(0))
     before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     everything = Window.partitionBy()
     offsets = (laid.groupBy("_range").agg(F.count(F.lit(1)).alias("_rows"), F.sum(amount).alias("_amount"))
@@ -37,13 +39,25 @@ def add_positions(df: DataFrame, order: Sequence[Column], position: str, total:
                        F.sum("_amount").over(everything).alias("_amount_total")))
     inside = Window.partitionBy("_range").orderBy(*order)
     so_far = inside.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    added = [(F.row_number().over(inside) + F.col("_rows_before")).alias(position), F.col(total)]
-    if value:
-        added += [(F.sum(amount).over(so_far) + F.col("_amount_before")).alias(running),
-                  F.col("_amount_total").alias(value_total)]
+    added = [(F.row_number().over(inside) + F.col("_rows_before")).alias(position), F.col(total),
+             (F.sum(amount).over(so_far) + F.col("_amount_before")).alias(running),
+             F.col("_amount_total").alias(value_total)]
     return laid.join(offsets, "_range").select(*df.columns, *added)
 
 
+def _add_row_numbers(laid: DataFrame, columns: Sequence[str], position: str, total: str) -> DataFrame:
+    """Positions of rows that lie sorted in ranges. They are numbered as they are
+    written, which spares shuffling them again for a window."""
+    at = F.monotonically_increasing_id()  # the range in the upper bits, the row in the lower 33
+    laid = materialize(laid.withColumn("_at", at), "ranges").withColumn("_range", F.shiftright("_at", 33))
+    offsets = (laid.groupBy("_range").agg(F.count(F.lit(1)).alias("_rows"))
+               .select("_range", F.coalesce(F.sum("_rows").over(Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)),
+                                            F.lit(0)).alias("_rows_before"),
+                       F.sum("_rows").over(Window.partitionBy()).alias(total)))
+    row = F.col("_at").bitwiseAND(F.lit(2**33 - 1)) + 1
+    return laid.join(F.broadcast(offsets), "_range").select(*columns, (row + F.col("_rows_before")).alias(position), F.col(total))
+
+
 def add_next(df: DataFrame, order: Sequence[str], following: str = "next") -> DataFrame:
     """Add the ``order`` columns of the row that follows each row when all are sorted by them.
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.plans import customers, operations, sales
 from marketlens.plans.catalog import REPORT_VIEWS
-from marketlens.plans.prepared import Prepared
+from marketlens.plans.joined import JoinedOnce
 from marketlens.sources.current import switch_to
 from marketlens.sources.loading import default_run_id, ingest_all
 from marketlens.sources.publish import publish
@@ -40,7 +40,7 @@ def refresh_reports(spark: SparkSession, base_dir: str, out_root: str, run_id: s
     (report, n_rows) of the written reports."""
     run_id = run_id or default_run_id(spark, base_dir)
     ingest_all(spark, base_dir, f"{out_root}/tables", run_id)
-    t = Prepared.read(spark, base_dir)
+    t = JoinedOnce.read(spark, base_dir)
     reports = {report: fn for report, fn in REPORT_VIEWS.values()}
     reports.update(ANALYSES)
     written = [publish(fn(t), f"{out_root}/reports", name, run_id) for name, fn in reports.items()]
